@@ -1,0 +1,65 @@
+"""A stored table kept as numbered full snapshots, for exactly-once batch merges.
+
+Each merge writes a complete new snapshot to its own folder
+``v<version>-<id>``; Spark's job commit writes ``_SUCCESS`` into it last, so a
+snapshot without that marker is an interrupted write and is ignored. The
+current state is the committed snapshot with the highest version. A merge
+that has already been committed is skipped, so replaying a batch after a stop
+(as Structured Streaming does with the last uncommitted batch) changes
+nothing. Nothing is ever deleted; old snapshots can be expired by the owner of
+the table.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from charstats.plans.workspace import list_dir, path_exists
+
+_NAME = re.compile(r"^v(\d{12})-[0-9a-f]+$")
+
+
+class SnapshotTable:
+    """A table at ``path`` whose state advances one committed version at a time."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _committed(self) -> list[tuple[int, str]]:
+        found = []
+        for name in list_dir(self.spark, self.path):
+            m = _NAME.match(name)
+            if m and path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                found.append((int(m.group(1)), name))
+        return sorted(found)
+
+    def current_version(self) -> int | None:
+        committed = self._committed()
+        return committed[-1][0] if committed else None
+
+    def read(self) -> DataFrame | None:
+        """The current state, or None before the first commit."""
+        committed = self._committed()
+        if not committed:
+            return None
+        return self.spark.read.parquet(f"{self.path}/{committed[-1][1]}")
+
+    def commit(self, state: DataFrame, version: int) -> bool:
+        """Write ``state`` as ``version``; False (and nothing written) if that version is already in."""
+        current = self.current_version()
+        if current is not None and version <= current:
+            return False
+        state.write.parquet(f"{self.path}/v{version:012d}-{uuid.uuid4().hex[:12]}")
+        return True
+
+    def merge(self, batch: DataFrame, version: int, combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> bool:
+        """Apply ``combine(current_state, batch)`` as ``version`` unless it is already applied."""
+        current = self.current_version()
+        if current is not None and version <= current:
+            return False
+        return self.commit(combine(self.read(), batch), version)
