@@ -24,7 +24,7 @@ def parse_count_lines(df: DataFrame, line: str = "line") -> DataFrame:
     stripped = F.when(raw.endswith("\r"), F.expr(f"substring(`{line}`, 1, char_length(`{line}`) - 1)")).otherwise(raw)
     fields = F.split(stripped, "\t", -1)
     second = F.get(fields, 1)
-    number = F.when(second.rlike("^[+-]?[0-9]+$"), second.try_cast("long"))
+    number = F.when(second.rlike("\\A[+-]?[0-9]+\\z"), second.try_cast("long"))
     ok = (F.size(fields) >= 2) & number.isNotNull()
     ok = F.coalesce(ok, F.lit(False))
     return df.select(
