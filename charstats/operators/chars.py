@@ -18,26 +18,34 @@ from charstats.functions.text import as_column, fold_letters, keep_ascii, keep_l
 PIECE = 65_536
 
 
-def pieces(col: Column | str, size: int = PIECE) -> Column:
+def pieces(col: Column | str, size: int = PIECE, binary: bool = False) -> Column:
     """The value as an array of consecutive pieces of at most ``size`` characters.
 
-    Works for strings (code points) and binary values (bytes). NULL gives NULL.
+    Short values (the usual case) become a one-element array without further
+    work. Longer strings are cut with a regular expression, which Spark compiles
+    into its generated code; binary values (``binary=True``) are cut by byte
+    position. NULL gives NULL.
     """
     value = as_column(col)
     length = F.length(value)
-    starts = F.sequence(F.lit(0), F.floor((length - 1) / F.lit(size)).cast("int"))
-    cut = F.transform(starts, lambda i: F.substring(value, i * F.lit(size) + F.lit(1), F.lit(size)))
+    if binary:
+        starts = F.sequence(F.lit(0), F.floor((length - 1) / F.lit(size)).cast("int"))
+        cut = F.transform(starts, lambda i: F.substring(value, i * F.lit(size) + F.lit(1), F.lit(size)))
+    else:
+        cut = F.regexp_extract_all(value, F.lit(f"(?s).{{1,{size}}}"), 0)
     return F.when(length <= F.lit(size), F.array(value)).otherwise(cut)
 
 
-def piece_rows(df: DataFrame, col: Column | str, by: Sequence[str] = (), keep_groups: bool = False) -> DataFrame:
+def piece_rows(
+    df: DataFrame, col: Column | str, by: Sequence[str] = (), keep_groups: bool = False, binary: bool = False
+) -> DataFrame:
     """``(by..., _piece)``: each value cut into pieces, one row per piece.
 
     With ``keep_groups`` a NULL value still yields one row (with a NULL piece),
     so that groups made only of NULL values are not lost.
     """
     explode = F.explode_outer if keep_groups else F.explode
-    return df.select(*by, explode(pieces(col)).alias("_piece"))
+    return df.select(*by, explode(pieces(col, binary=binary)).alias("_piece"))
 
 
 def char_rows(
@@ -47,6 +55,7 @@ def char_rows(
     transform=None,
     keep_groups: bool = False,
     name: str = "ch",
+    binary: bool = False,
 ) -> DataFrame:
     """``(by..., name)``: one row per character of ``transform(col)``.
 
@@ -55,7 +64,7 @@ def char_rows(
     instead, so its group survives; such rows carry no character and callers
     must skip them when counting.
     """
-    rows = piece_rows(df, col, by, keep_groups)
+    rows = piece_rows(df, col, by, keep_groups, binary)
     piece = F.col("_piece")
     text = transform(piece) if transform is not None else piece
     if keep_groups:

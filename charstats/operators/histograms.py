@@ -30,7 +30,7 @@ def byte_histogram(df: DataFrame, col: Column | str = "content", by: Sequence[st
 
     Absent values have no row; empty and NULL values add nothing.
     """
-    latin1 = char_rows(df, col, by, transform=lambda piece: F.decode(piece, "ISO-8859-1"), name="_c")
+    latin1 = char_rows(df, col, by, transform=lambda piece: F.decode(piece, "ISO-8859-1"), name="_c", binary=True)
     return latin1.groupBy(*by, F.ascii("_c").alias("byte")).agg(F.count(F.lit(1)).alias("n"))
 
 
