@@ -35,12 +35,27 @@ def letter_counts(
     by: Sequence[str] = (),
     fold: str = "ascii",
     dense: bool = False,
+    method: str = "builtin",
 ) -> DataFrame:
     """``(by..., letter, n)``: how often each letter occurs in each group.
 
     Sparse by default (only letters seen). With ``dense`` every group of the
     input, including groups without any letter, has all 26 letters.
+
+    ``method='builtin'`` runs entirely in Spark's generated code.
+    ``method='arrow'`` counts bytes per Arrow batch with NumPy instead, which
+    is faster for the ASCII fold but needs Python workers; it does not support
+    the Unicode fold.
     """
+    if method == "arrow":
+        if fold != "ascii":
+            raise ValueError("the Arrow kernel counts ASCII letters only; use method='builtin' for fold='unicode'")
+        from charstats.operators.kernels import arrow_letter_counts
+
+        counts = arrow_letter_counts(df, col, by, keep_groups=dense)
+        return complete_alphabet(counts, by) if dense else counts
+    if method != "builtin":
+        raise ValueError(f"method must be 'builtin' or 'arrow', not {method!r}")
     rows = letter_rows(df, col, by, fold, keep_groups=dense)
     counts = rows.groupBy(*by, "letter").agg(F.count(F.lit(1)).alias("n"))
     if dense:

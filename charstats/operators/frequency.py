@@ -48,6 +48,7 @@ def letter_frequency(
     fold: str = "ascii",
     dense: bool = False,
     on_empty: str = "zero",
+    method: str = "builtin",
 ) -> DataFrame:
     """``(by..., letter, n, total, pct)``: each letter's share of its group's letters.
 
@@ -55,9 +56,10 @@ def letter_frequency(
     lower case, only letters that occur, ``pct = (n / total) * 100``. ``fold``
     picks Unicode lower-casing instead, ``dense`` adds zero rows for absent
     letters (and keeps groups without letters), and ``on_empty`` says whether a
-    zero total gives 0, NaN or NULL.
+    zero total gives 0, NaN or NULL. ``method`` picks the counting kernel (see
+    :func:`charstats.operators.counts.letter_counts`).
     """
-    counts = letter_counts(df, col, by, fold, dense)
+    counts = letter_counts(df, col, by, fold, dense, method)
     return with_percent(with_total(counts, by), on_empty)
 
 

@@ -25,17 +25,27 @@ def ascii_histogram(df: DataFrame, col: Column | str = "text", by: Sequence[str]
     return rows.groupBy(*by, "ch").agg(F.count(F.lit(1)).alias("n"))
 
 
-def byte_histogram(df: DataFrame, col: Column | str = "content", by: Sequence[str] = ()) -> DataFrame:
+def byte_histogram(df: DataFrame, col: Column | str = "content", by: Sequence[str] = (), method: str = "builtin") -> DataFrame:
     """``(by..., byte, n)``: count of every byte value 0-255 of a binary column.
 
     Absent values have no row; empty and NULL values add nothing.
+    ``method='arrow'`` counts each Arrow batch with NumPy instead of one row
+    per byte.
     """
+    if method == "arrow":
+        from charstats.operators.kernels import arrow_byte_histogram
+
+        return arrow_byte_histogram(df, col, by)
     latin1 = char_rows(df, col, by, transform=lambda piece: F.decode(piece, "ISO-8859-1"), name="_c", binary=True)
     return latin1.groupBy(*by, F.ascii("_c").alias("byte")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def utf8_byte_histogram(df: DataFrame, col: Column | str = "text", by: Sequence[str] = ()) -> DataFrame:
+def utf8_byte_histogram(df: DataFrame, col: Column | str = "text", by: Sequence[str] = (), method: str = "builtin") -> DataFrame:
     """``(by..., byte, n)``: count of every byte value of the text's UTF-8 encoding."""
+    if method == "arrow":
+        from charstats.operators.kernels import arrow_byte_histogram
+
+        return arrow_byte_histogram(df, col, by)
     encoded = df.select(*by, F.encode(as_column(col), "UTF-8").alias("_utf8"))
     return byte_histogram(encoded, "_utf8", by)
 

@@ -8,7 +8,7 @@ is the key exactly as written; later fields are ignored; nothing is trimmed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from charstats.functions.numbers import percent
@@ -68,23 +68,32 @@ def stored_total_shares(saved: DataFrame, path: str = "path", line: str = "line"
     shares need not add to 100. A run with any malformed line, or without its
     total file, fails as a whole: it has no rows in ``shares`` and one row in
     ``failed`` as ``(run, reason)``.
+
+    The lines are scanned once. They are first aggregated per run, file kind
+    and key (a partial aggregate in every task); the run-level verdict is then
+    a window over those few rows per run, so a run with very many lines costs
+    no more than any other.
     """
     run, is_total, is_counts = run_of(path)
     parsed = parse_count_lines(saved.select(path, line), line).select(
         run.alias("run"), is_total.alias("_is_total"), is_counts.alias("_is_counts"), "key", "n", "well_formed"
     )
-    status = parsed.groupBy("run").agg(
-        F.bool_or(~F.col("well_formed")).alias("_bad"),
-        F.bool_or("_is_total").alias("_has_total"),
-        F.sum(F.when(F.col("_is_total"), F.col("n"))).cast("long").alias("total"),
+    per_key = parsed.groupBy("run", "_is_total", "_is_counts", "key").agg(
+        F.sum("n").cast("long").alias("n"), F.bool_or(~F.col("well_formed")).alias("_bad")
+    )
+    runs = Window.partitionBy("run")
+    judged = per_key.select(
+        "*",
+        F.bool_or("_bad").over(runs).alias("_run_bad"),
+        F.bool_or("_is_total").over(runs).alias("_has_total"),
+        F.sum(F.when(F.col("_is_total"), F.col("n"))).over(runs).cast("long").alias("total"),
     )
-    counts = (
-        parsed.where(F.col("_is_counts") & F.col("well_formed"))
-        .groupBy("run", F.col("key").alias("letter"))
-        .agg(F.sum("n").cast("long").alias("n"))
+    ok = judged.where(~F.col("_run_bad") & F.col("_has_total") & F.col("_is_counts"))
+    shares = (
+        ok.groupBy("run", F.col("key").alias("letter"))
+        .agg(F.sum("n").cast("long").alias("n"), F.first("total").alias("total"))
+        .select("run", "letter", "n", "total", percent("n", "total", "null").alias("pct"))
     )
-    ok = status.where(~F.col("_bad") & F.col("_has_total")).select("run", "total")
-    shares = counts.join(ok, "run").select("run", "letter", "n", "total", percent("n", "total", "null").alias("pct"))
-    reason = F.when(F.col("_bad"), F.lit("malformed line")).otherwise(F.lit("no total file"))
-    failed = status.where(F.col("_bad") | ~F.col("_has_total")).select("run", reason.alias("reason"))
+    reason = F.when(F.col("_run_bad"), F.lit("malformed line")).otherwise(F.lit("no total file"))
+    failed = judged.where(F.col("_run_bad") | ~F.col("_has_total")).select("run", reason.alias("reason")).distinct()
     return shares, failed

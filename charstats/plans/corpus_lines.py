@@ -14,14 +14,14 @@ from charstats.functions.text import month_start_utc
 from charstats.operators import chars as char_ops
 from charstats.operators import counts as count_ops
 from charstats.operators import histograms as hist_ops
-from charstats.operators.frequency import frequency_map, letter_frequency
+from charstats.operators.frequency import frequency_map, letter_frequency, with_percent, with_total
 from charstats.operators.partials import shard_partials
 from charstats.operators.saved_counts import TOTAL_KEY, parse_count_lines
 from charstats.plans import jobs
 from charstats.plans.tables import CORPUS_LINES, table_path
 from charstats.plans.workspace import ensure_checkpoint_dir, require_new_output, scratch_path
 from charstats.sinks.report import write_counts
-from charstats.sources.files import read_count_lines
+from charstats.sources.files import read_count_lines, read_counts
 from charstats.sources.tables import read_table
 
 
@@ -99,6 +99,23 @@ def export_letter_counts_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_count_lines(written, "line").select("key", "n", "line")
 
 
+def two_job_letter_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Letter shares in two jobs: the first saves the letter total, the second reads it back.
+
+    The first job writes the total as a ``0<TAB>total`` line; the second counts
+    the letters and attaches the stored total to every count, the way a total
+    computed by an earlier run is reused. Returns ``(letter, n, total, pct)``.
+    """
+    text = lines_table(spark, tables_dir, ["text"])
+    total_path = scratch_path(spark, "letter-total")
+    total = count_ops.letter_total(text, "text").select(F.lit(TOTAL_KEY).alias("key"), F.col("total").alias("n"))
+    write_counts(total, total_path)
+    stored = read_counts(spark, total_path).where(F.col("well_formed") & (F.col("key") == TOTAL_KEY))
+    stored_total = stored.agg(F.sum("n").cast("long").alias("total"))
+    counts = count_ops.letter_counts(text, "text")
+    return with_percent(with_total(counts, total=stored_total))
+
+
 def explode_chars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per code point of every line, with the line's file and offset."""
     lines = lines_table(spark, tables_dir, ["file", "offset", "text"])

@@ -11,7 +11,7 @@ from charstats.sources.tables import read_table
 
 
 def saved_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, table_path(tables_dir, SAVED_COUNTS), ["path", "line"])
+    return read_table(spark, table_path(tables_dir, SAVED_COUNTS), ["path", "line"], spread_out=False)
 
 
 def parse_saved_counts(saved: DataFrame, quarantine_path: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ PARTIAL_COLUMNS = ["shard", "attempt", "letter", "n", "total", "written"]
 
 
 def partials_table(spark: SparkSession, tables_dir: str, columns=("shard", "attempt", "letter", "n", "total")) -> DataFrame:
-    return read_table(spark, table_path(tables_dir, LETTER_PARTIALS), list(columns))
+    return read_table(spark, table_path(tables_dir, LETTER_PARTIALS), list(columns), spread_out=False)
 
 
 def merge_partials_per_letter_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A Parquet file with one row group is read by one task however many cores
     there are. A round-robin repartition then lets every core count. A large
     input already has more splits than cores and is left alone, so a corpus is
-    never shuffled just to be read.
+    never shuffled just to be read. Spreading pays before heavy per-row work
+    such as splitting text into characters; it is wasted before an operator
+    that shuffles raw rows anyway, so readers of such tables turn it off.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
