@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from charstats.functions.text import as_column, fold_letters, keep_ascii, keep_letters, normalize, unicode_fold_letters
+from charstats.functions.text import FOLDS, as_column, fold_letters, keep_ascii, keep_letters, unicode_fold_letters
 
 PIECE = 65_536
 
@@ -82,8 +82,32 @@ def letter_rows(
     fold: str = "ascii",
     keep_groups: bool = False,
 ) -> DataFrame:
-    """``(by..., letter)``: one row per letter occurrence, lower-cased by ``fold``."""
-    return char_rows(df, col, by, transform=lambda c: normalize(c, fold), keep_groups=keep_groups, name="letter")
+    """``(by..., letter)``: one row per letter occurrence, lower-cased by ``fold``.
+
+    Each piece is split into characters and a character is kept when it lies in
+    A-Z or a-z (a comparison of its UTF-8 bytes, so no non-ASCII character
+    passes). With the Unicode fold the piece is lower-cased first and only a-z
+    is kept. With ``keep_groups`` every other character becomes the '' marker
+    instead of being dropped, so that groups without letters survive.
+    """
+    if fold not in FOLDS:
+        raise ValueError(f"fold must be one of {FOLDS}, not {fold!r}")
+    rows = piece_rows(df, col, by, keep_groups)
+    piece = F.col("_piece")
+    text = F.lower(piece) if fold == "unicode" else piece
+    explode = F.explode_outer if keep_groups else F.explode
+    chars = rows.select(*by, explode(F.split(text, "")).alias("_c"))
+    c = F.col("_c")
+    lower_case = (c >= F.lit("a")) & (c <= F.lit("z"))
+    if fold == "ascii":
+        is_letter = lower_case | ((c >= F.lit("A")) & (c <= F.lit("Z")))
+        letter = F.lower(c)
+    else:
+        is_letter = lower_case
+        letter = c
+    if keep_groups:
+        return chars.select(*by, F.when(is_letter, letter).otherwise(F.lit("")).alias("letter"))
+    return chars.where(is_letter).select(*by, letter.alias("letter"))
 
 
 def explode_chars(df: DataFrame, col: Column | str = "text", by: Sequence[str] = ()) -> DataFrame:
