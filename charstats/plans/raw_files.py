@@ -18,7 +18,7 @@ from charstats.operators.frequency import frequency_map, letter_frequency, with_
 from charstats.operators.utf8 import utf8_report
 from charstats.plans import jobs
 from charstats.plans.tables import CORPUS_BLOBS, CORPUS_FILES, table_path
-from charstats.plans.workspace import require_new_output, scratch_path
+from charstats.plans.workspace import ensure_checkpoint_dir, require_new_output, scratch_path
 from charstats.sinks.report import format_report
 from charstats.sources.tables import read_table
 
@@ -58,7 +58,8 @@ def ascii_histogram_share_map(spark: SparkSession, tables_dir: str) -> DataFrame
     ascii_only = hist.where(F.col("byte") < 128)
     counts = complete_alphabet(hist_ops.fold_histogram(ascii_only))
     freq = with_total(counts).withColumn("pct", percent("n", "total", "zero"))
-    shares = frequency_map(freq)
+    ensure_checkpoint_dir(spark)
+    shares = frequency_map(freq).checkpoint(eager=True)
     for row in shares.toLocalIterator():
         print(dict(row["freq"]))
     return shares

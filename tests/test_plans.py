@@ -47,3 +47,12 @@ def test_filters_reach_the_scan(spark):
     plan = plan_text(df)
     assert "PushedFilters: [IsNotNull(lang), EqualTo(lang,en)]" in plan
     assert os.path.exists(path)
+
+
+def test_spread_only_inputs_with_few_splits(spark):
+    from charstats.sources import spread
+
+    few = spark.range(0, 1000, numPartitions=1)
+    many = spark.range(0, 1000, numPartitions=64)
+    assert spread(few).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread(many) is many
