@@ -86,14 +86,17 @@ def letter_rows(
 
     Each piece is split into characters and a character is kept when it lies in
     A-Z or a-z (a comparison of its UTF-8 bytes, so no non-ASCII character
-    passes). With the Unicode fold the piece is lower-cased first and only a-z
+    passes). Malformed bytes are not letters and never hide one. With the Unicode fold the piece is lower-cased first and only a-z
     is kept. With ``keep_groups`` every other character becomes the '' marker
     instead of being dropped, so that groups without letters survive.
     """
     if fold not in FOLDS:
         raise ValueError(f"fold must be one of {FOLDS}, not {fold!r}")
     rows = piece_rows(df, col, by, keep_groups)
-    piece = F.col("_piece")
+    # Text read from files may hold malformed UTF-8. Splitting such bytes into
+    # characters could fold an ASCII letter into a broken sequence, so broken
+    # sequences become U+FFFD first; valid text is left as it is.
+    piece = F.make_valid_utf8(F.col("_piece"))
     text = F.lower(piece) if fold == "unicode" else piece
     explode = F.explode_outer if keep_groups else F.explode
     chars = rows.select(*by, explode(F.split(text, "")).alias("_c"))
