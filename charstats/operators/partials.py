@@ -53,13 +53,14 @@ def merge_partials(partials: DataFrame, on_empty: str = "nan") -> DataFrame:
 def latest_partials(stored: DataFrame) -> DataFrame:
     """The valid stored partial rows: each shard's highest attempt, each row once.
 
-    Rows equal in ``(shard, attempt, letter)`` are re-sent copies. The window
-    shuffles on the shard; the de-duplication after it reuses that partitioning.
-    A shard has at most 27 rows per attempt, so no window partition is large.
+    Rows equal in ``(shard, attempt, letter)`` are re-sent copies. They are
+    dropped first, with a partial aggregate in every task, so however many
+    copies a row has, only one per task reaches the shuffle. The window that
+    finds each shard's highest attempt then sees at most 27 rows per attempt.
     """
-    latest = stored.withColumn("_last", F.max("attempt").over(Window.partitionBy("shard")))
-    valid = latest.where(F.col("attempt") == F.col("_last")).drop("_last")
-    return valid.dropDuplicates(["shard", "attempt", "letter"])
+    distinct = stored.dropDuplicates(["shard", "attempt", "letter"])
+    latest = distinct.withColumn("_last", F.max("attempt").over(Window.partitionBy("shard")))
+    return latest.where(F.col("attempt") == F.col("_last")).drop("_last")
 
 
 def merge_stored_partials_per_letter(stored: DataFrame) -> DataFrame:

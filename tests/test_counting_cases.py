@@ -98,3 +98,20 @@ def test_piece_boundaries_do_not_split_astral_characters(texts):
     chars = [r["ch"] for r in explode_chars(texts([text])).collect()]
     assert len(chars) == PIECE + 1
     assert "\U0001f600" in chars
+
+
+def test_month_is_the_utc_month_whatever_the_session_time_zone(spark):
+    import datetime as dt
+
+    from charstats.functions import month_start_utc
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = spark.sql(
+            "SELECT TIMESTAMP '2026-03-01 00:30:00 UTC' AS t UNION ALL SELECT TIMESTAMP '2025-12-31 23:59:59 UTC'"
+        )
+        months = sorted(r["m"] for r in df.select(month_start_utc("t").alias("m")).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert months == [dt.date(2025, 12, 1), dt.date(2026, 3, 1)]
