@@ -70,7 +70,7 @@ def stored_total_shares(saved: DataFrame, path: str = "path", line: str = "line"
     ``failed`` as ``(run, reason)``.
 
     The lines are scanned once. They are first aggregated per run, file kind
-    and key (a partial aggregate in every task); the run-level verdict is then
+    and key (a partial aggregate in every task); the run-level outcome is then
     a window over those few rows per run, so a run with very many lines costs
     no more than any other.
     """
@@ -82,18 +82,18 @@ def stored_total_shares(saved: DataFrame, path: str = "path", line: str = "line"
         F.sum("n").cast("long").alias("n"), F.bool_or(~F.col("well_formed")).alias("_bad")
     )
     runs = Window.partitionBy("run")
-    judged = per_key.select(
+    per_run = per_key.select(
         "*",
         F.bool_or("_bad").over(runs).alias("_run_bad"),
         F.bool_or("_is_total").over(runs).alias("_has_total"),
         F.sum(F.when(F.col("_is_total"), F.col("n"))).over(runs).cast("long").alias("total"),
     )
-    ok = judged.where(~F.col("_run_bad") & F.col("_has_total") & F.col("_is_counts"))
+    ok = per_run.where(~F.col("_run_bad") & F.col("_has_total") & F.col("_is_counts"))
     shares = (
         ok.groupBy("run", F.col("key").alias("letter"))
         .agg(F.sum("n").cast("long").alias("n"), F.first("total").alias("total"))
         .select("run", "letter", "n", "total", percent("n", "total", "null").alias("pct"))
     )
     reason = F.when(F.col("_run_bad"), F.lit("malformed line")).otherwise(F.lit("no total file"))
-    failed = judged.where(F.col("_run_bad") | ~F.col("_has_total")).select("run", reason.alias("reason")).distinct()
+    failed = per_run.where(F.col("_run_bad") | ~F.col("_has_total")).select("run", reason.alias("reason")).distinct()
     return shares, failed
