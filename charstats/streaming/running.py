@@ -26,23 +26,32 @@ def read_line_stream(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     schema=None,
+    spread_out: bool = True,
 ) -> DataFrame:
     """Parquet files of lines arriving in ``source_dir``, as a stream.
 
     ``file_glob`` limits the files to names that match; the schema is taken
-    from the files already there unless it is given.
+    from the files already there unless it is given. With ``spread_out``, when
+    the files already there scan into fewer splits than the cluster has cores
+    (a single file with few row groups), micro-batches are spread round-robin
+    over the cores, as :func:`charstats.sources.spread` does for tables; a
+    stream of many files is read as it is.
     """
     reader = spark.readStream
     if file_glob is not None:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if schema is None:
-        batch = spark.read
-        if file_glob is not None:
-            batch = batch.option("pathGlobFilter", file_glob)
-        schema = batch.parquet(source_dir).schema
-    return reader.schema(schema).parquet(source_dir)
+    batch = spark.read
+    if file_glob is not None:
+        batch = batch.option("pathGlobFilter", file_glob)
+    present = batch.parquet(source_dir) if (schema is None or spread_out) else None
+    stream = reader.schema(schema if schema is not None else present.schema).parquet(source_dir)
+    if spread_out:
+        cores = spark.sparkContext.defaultParallelism
+        if present.rdd.getNumPartitions() < cores:
+            stream = stream.repartition(cores)
+    return stream
 
 
 def _start(counts: DataFrame, mode: str, apply, checkpoint_dir: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
