@@ -119,3 +119,14 @@ def test_upsert_does_not_depend_on_batch_split_order_or_repeats(spark, workdir,
     state = sorted(tuple(r) for r in SnapshotTable(spark, table).read().collect())
     expected = sorted(tuple(r) for r in latest_partials(stored_example(spark)).collect())
     assert state == expected
+
+
+def test_stored_totals_attach_per_group_with_null_keys(spark):
+    from charstats import letter_counts, with_total
+
+    df = spark.createDataFrame([("x", "ab"), (None, "c")], "g string, text string")
+    totals = spark.createDataFrame([("x", 10), (None, 4)], "g string, total bigint")
+    got = {(r["g"], r["letter"]): r["total"] for r in with_total(letter_counts(df, by=["g"]), by=["g"], total=totals).collect()}
+    assert got == {("x", "a"): 10, ("x", "b"): 10, (None, "c"): 4}
+    scalar = spark.createDataFrame([(7,)], "total bigint")
+    assert {r["total"] for r in with_total(letter_counts(df), total=scalar).collect()} == {7}
