@@ -81,7 +81,8 @@ def start_letter_shares(
     table = SnapshotTable(spark, table_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id, lambda _old, new: with_percent(with_total(new)))
+        # At most 26 rows: one file per snapshot.
+        table.merge(batch, batch_id, lambda _old, new: with_percent(with_total(new)).coalesce(1))
 
     return _start(counts, "complete", apply, checkpoint_dir, available_now, processing_time)
 
