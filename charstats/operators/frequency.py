@@ -17,16 +17,17 @@ def with_total(counts: DataFrame, by: Sequence[str] = (), n: str = "n", total: D
     By default the total comes from the counts themselves, with a window over
     the group, so the input is scanned once. A group has at most 26 rows here.
     When ``total`` is given it is a DataFrame of ``(by..., total)`` computed or
-    stored elsewhere, with one row per group (one row in all without ``by``),
-    which is joined on the group columns (NULL keys match).
+    stored elsewhere, with one row per group, which is joined on the group
+    columns (NULL keys match). Without ``by`` its rows are summed into one total.
     """
     if total is None:
         window = Window.partitionBy(*by) if by else Window.partitionBy()
         return counts.withColumn("total", F.sum(n).over(window).cast("long"))
     if not by:
-        # One stored total for the whole input: an equi-join on a constant key
-        # against a one-row DataFrame, broadcast since its size is known.
-        scalar = total.select(F.lit(0).alias("_k"), F.col("total").cast("long").alias("total"))
+        # One stored total for the whole input. Its rows (for example one per
+        # saved part file) are summed into exactly one row, which is then
+        # broadcast: its size is known whatever was passed in.
+        scalar = total.agg(F.sum("total").cast("long").alias("total")).select(F.lit(0).alias("_k"), "total")
         keyed = counts.withColumn("_k", F.lit(0))
         return keyed.join(F.broadcast(scalar), "_k", "left").drop("_k")
     renamed = total.select(*[F.col(b).alias(f"_t_{b}") for b in by], F.col("total").cast("long").alias("total"))

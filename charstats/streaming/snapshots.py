@@ -59,7 +59,9 @@ class SnapshotTable:
 
     def merge(self, batch: DataFrame, version: int, combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> bool:
         """Apply ``combine(current_state, batch)`` as ``version`` unless it is already applied."""
-        current = self.current_version()
-        if current is not None and version <= current:
+        committed = self._committed()
+        if committed and version <= committed[-1][0]:
             return False
-        return self.commit(combine(self.read(), batch), version)
+        current = self.spark.read.parquet(f"{self.path}/{committed[-1][1]}") if committed else None
+        combine(current, batch).write.parquet(f"{self.path}/v{version:012d}-{uuid.uuid4().hex[:12]}")
+        return True
