@@ -1,6 +1,7 @@
 """Parsing saved key<TAB>count lines and shares over a run's saved total."""
 
 import math
+import re
 
 import pytest
 
@@ -76,3 +77,51 @@ def test_stored_total_shares_and_failed_runs(spark):
     assert {r for r, _ in got} == {"/r/ok", "/r/zero"}
     assert {r["run"]: r["reason"] for r in failed.collect()} == {"/r/bad": "malformed line", "/r/nototal": "no total file"}
     assert not any(isinstance(v[2], float) and math.isnan(v[2]) for v in got.values())
+
+
+def python_parse(line):
+    if line.endswith("\r"):
+        line = line[:-1]
+    fields = line.split("\t")
+    if len(fields) < 2 or not re.fullmatch(r"[+-]?[0-9]+", fields[1], flags=re.ASCII):
+        return None
+    value = int(fields[1])
+    if not -(2**63) <= value < 2**63:
+        return None
+    return fields[0], value
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_side_outputs_over_saved_runs_match_python(spark, workdir, scale):
+    import os
+
+    import pyarrow.parquet as pq
+
+    import compare
+    from charstats.plans.saved_runs import parse_saved_counts, stored_total_shares_of
+    from charstats.plans.tables import table_path
+    from charstats.sources import read_table
+
+    tables = compare.data_dir(scale)
+    rows = pq.read_table(table_path(tables, "saved_counts")).to_pylist()
+    saved = read_table(spark, table_path(tables, "saved_counts"), ["path", "line"], spread_out=False)
+
+    quarantine = os.path.join(workdir, "quarantine")
+    good = parse_saved_counts(saved, quarantine).collect()
+    assert sorted((r["path"], r["key"], r["n"]) for r in good) == sorted(
+        (r["path"], *python_parse(r["line"])) for r in rows if python_parse(r["line"]) is not None
+    )
+    bad = spark.read.parquet(quarantine).collect()
+    assert sorted((r["path"], r["line"]) for r in bad) == sorted((r["path"], r["line"]) for r in rows if python_parse(r["line"]) is None)
+
+    runs = {}
+    for r in rows:
+        m = re.match(r"^(.*)/(out_temp|counts)/[^/]+$", r["path"])
+        run = runs.setdefault(m.group(1), {"bad": False, "total_file": False})
+        run["bad"] |= python_parse(r["line"]) is None
+        run["total_file"] |= r["path"].endswith("/out_temp/part-r-00000")
+    failed_path = os.path.join(workdir, "failed")
+    shares = stored_total_shares_of(saved, failed_path)
+    failed = {r["run"] for r in spark.read.parquet(failed_path).collect()}
+    assert failed == {k for k, v in runs.items() if v["bad"] or not v["total_file"]}
+    assert {r["run"] for r in shares.collect()} <= {k for k in runs if k not in failed}

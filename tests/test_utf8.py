@@ -43,3 +43,42 @@ def test_broken_gzip_is_invalid_with_stored_length(spark):
     assert got["/b.gz"] == (15, False)
     assert got["/c.gz"] == (2, True)
     assert first_invalid(utf8_report(df)) == "/a.gz"
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_report_over_the_raw_listing_matches_python(spark, workdir, scale):
+    import os
+    import re
+    import zlib
+
+    import pyarrow.parquet as pq
+
+    import compare
+    from charstats.plans.raw_files import utf8_validation
+    from charstats.plans.tables import table_path
+    from charstats.sources import read_table
+
+    tables = compare.data_dir(scale)
+    rows = pq.read_table(table_path(tables, "corpus_blobs"), columns=["path", "content"]).to_pylist()
+    expected = {}
+    for r in rows:
+        if re.search(r"(^|/)[_.]", r["path"]) or not r["content"]:
+            continue
+        data = r["content"]
+        if r["path"].endswith(".gz"):
+            try:
+                data = gzip.decompress(data)
+            except (OSError, EOFError, zlib.error):
+                expected[r["path"]] = (len(r["content"]), False)
+                continue
+        try:
+            data.decode("utf-8")
+            expected[r["path"]] = (len(data), True)
+        except UnicodeDecodeError:
+            expected[r["path"]] = (len(data), False)
+    quarantine = os.path.join(workdir, "quarantine")
+    blobs = read_table(spark, table_path(tables, "corpus_blobs"), ["path", "content"])
+    got = {r["path"]: (r["bytes"], r["valid"]) for r in utf8_validation(blobs, quarantine).collect()}
+    assert got == expected
+    listed = {r["value"] for r in spark.read.text(quarantine).collect()}
+    assert listed == {p for p, (_, ok) in expected.items() if not ok}
