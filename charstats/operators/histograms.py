@@ -16,11 +16,18 @@ from charstats.functions.text import as_column, keep_ascii
 from charstats.operators.chars import char_rows
 
 
-def ascii_histogram(df: DataFrame, col: Column | str = "text", by: Sequence[str] = ()) -> DataFrame:
+def ascii_histogram(df: DataFrame, col: Column | str = "text", by: Sequence[str] = (), method: str = "builtin") -> DataFrame:
     """``(by..., ch, n)``: case-sensitive count of every ASCII character (U+0000-U+007F).
 
     Characters above U+007F are not counted; absent characters have no row.
+    ``method='arrow'`` counts the UTF-8 bytes below 0x80 per Arrow batch, which
+    are exactly the ASCII characters of well-formed text.
     """
+    if method == "arrow":
+        from charstats.operators.kernels import arrow_byte_histogram
+
+        codes = arrow_byte_histogram(df, col, by).where(F.col("byte") < 128)
+        return codes.select(*by, F.char("byte").alias("ch"), "n")
     rows = char_rows(df, col, by, transform=keep_ascii, name="ch")
     return rows.groupBy(*by, "ch").agg(F.count(F.lit(1)).alias("n"))
 

@@ -5,7 +5,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from charstats import letter_counts, letter_frequency
-from charstats.operators.histograms import byte_histogram, utf8_byte_histogram
+from charstats.operators.histograms import ascii_histogram, byte_histogram, utf8_byte_histogram
 
 POOL = "abcXYZ \t\r\x00éKİ\U0001f600ÿ_-1"
 SETTINGS = settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -31,8 +31,9 @@ def test_arrow_histograms_equal_builtin(spark):
     df = spark.createDataFrame(blobs, "path string, content binary")
     for by in ([], ["path"]):
         assert as_dict(byte_histogram(df, by=by, method="arrow"), [*by, "byte"]) == as_dict(byte_histogram(df, by=by), [*by, "byte"])
-    texts = spark.createDataFrame([("héllo \U0001f600",), (None,), ("",)], "text string")
+    texts = spark.createDataFrame([("héllo \U0001f600",), (None,), ("",), ("\x00\t\x7f~",)], "text string")
     assert as_dict(utf8_byte_histogram(texts, method="arrow"), ["byte"]) == as_dict(utf8_byte_histogram(texts), ["byte"])
+    assert as_dict(ascii_histogram(texts, method="arrow"), ["ch"]) == as_dict(ascii_histogram(texts), ["ch"])
 
 
 def test_arrow_rejects_unicode_fold(spark):

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from charstats.plans import corpus_lines, shared_text
 
 import compare
@@ -56,3 +58,22 @@ def test_spread_only_inputs_with_few_splits(spark):
     many = spark.range(0, 1000, numPartitions=64)
     assert spread(few).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert spread(many) is many
+
+
+@pytest.mark.parametrize(
+    "module, name, schema",
+    [
+        ("corpus_lines", "letter_shares_by_month", "struct<modified:timestamp,text:string>"),
+        ("corpus_lines", "explode_chars", "struct<file:string,offset:bigint,text:string>"),
+        ("raw_files", "byte_histogram", "struct<content:binary>"),
+        ("shared_text", "document_letter_shares_by_source", "struct<text:string,source:string>"),
+        ("shared_text", "page_html_letter_shares", "struct<html:string>"),
+        ("stored_partials", "merge_partials_global_share", "struct<shard:bigint,attempt:int,letter:string,n:bigint,total:bigint>"),
+    ],
+)
+def test_queries_read_only_their_columns(spark, module, name, schema):
+    import importlib
+
+    query = getattr(importlib.import_module(f"charstats.plans.{module}"), name)
+    plan = plan_text(query(spark, compare.data_dir("sf0.001")))
+    assert f"ReadSchema: {schema}" in plan
