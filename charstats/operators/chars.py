@@ -116,9 +116,11 @@ def letter_rows(
 def explode_chars(df: DataFrame, col: Column | str = "text", by: Sequence[str] = ()) -> DataFrame:
     """``(by..., ch)``: one row per code point of the text, kept exactly as it is.
 
-    Empty and NULL text give no rows and no row holds an empty string.
+    Empty and NULL text give no rows and no row holds an empty string. In text
+    read from files, a malformed byte sequence gives one U+FFFD character
+    instead of merging with the character after it.
     """
-    return char_rows(df, col, by)
+    return char_rows(df, col, by, transform=F.make_valid_utf8)
 
 
 def normalize_text(df: DataFrame, col: Column | str = "text", keep: Sequence[str] = ()) -> DataFrame:
