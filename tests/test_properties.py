@@ -61,3 +61,12 @@ def test_unicode_fold_only_adds_i_and_k(texts, rows):
         assert unicode_fold.get(letter, 0) >= ascii_fold.get(letter, 0)
         if letter not in "ik":
             assert unicode_fold.get(letter, 0) == ascii_fold.get(letter, 0)
+
+
+@SETTINGS
+@given(rows=texts_strategy, parts=st.integers(min_value=1, max_value=7))
+def test_partitioning_does_not_matter(texts, rows, parts):
+    df = texts(rows)
+    base = sorted(tuple(r) for r in letter_frequency(df, dense=True).collect())
+    spread = sorted(tuple(r) for r in letter_frequency(df.repartition(parts), dense=True).collect())
+    assert spread == base
