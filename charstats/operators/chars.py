@@ -53,23 +53,17 @@ def char_rows(
     col: Column | str,
     by: Sequence[str] = (),
     transform=None,
-    keep_groups: bool = False,
     name: str = "ch",
     binary: bool = False,
 ) -> DataFrame:
     """``(by..., name)``: one row per character of ``transform(col)``.
 
-    ``transform`` is applied to each piece (for example a letter filter). With
-    ``keep_groups`` a value that yields no character gives one row holding ''
-    instead, so its group survives; such rows carry no character and callers
-    must skip them when counting.
+    ``transform`` is applied to each piece (for example a character filter or
+    a decoding of bytes). Empty and NULL values give no rows.
     """
-    rows = piece_rows(df, col, by, keep_groups, binary)
+    rows = piece_rows(df, col, by, binary=binary)
     piece = F.col("_piece")
     text = transform(piece) if transform is not None else piece
-    if keep_groups:
-        chars = F.explode(F.split(F.coalesce(text, F.lit("")), ""))
-        return rows.select(*by, chars.alias(name))
     # split('', '') is [''], so an empty piece would yield one empty "character".
     exploded = rows.select(*by, F.explode(F.split(text, "")).alias(name))
     return exploded.where(F.col(name) != "")
@@ -86,9 +80,10 @@ def letter_rows(
 
     Each piece is split into characters and a character is kept when it lies in
     A-Z or a-z (a comparison of its UTF-8 bytes, so no non-ASCII character
-    passes). Malformed bytes are not letters and never hide one. With the Unicode fold the piece is lower-cased first and only a-z
-    is kept. With ``keep_groups`` every other character becomes the '' marker
-    instead of being dropped, so that groups without letters survive.
+    passes). Malformed bytes are not letters and never hide one. With the
+    Unicode fold the piece is lower-cased first and only a-z is kept. With
+    ``keep_groups`` every other character becomes the '' marker instead of
+    being dropped, so that groups without letters survive.
     """
     if fold not in FOLDS:
         raise ValueError(f"fold must be one of {FOLDS}, not {fold!r}")
