@@ -73,8 +73,8 @@ def complete_alphabet(
 
     ``counts`` holds at most one row per group and letter; a row whose letter is
     not in a-z (such as the '' marker of a group without letters) only makes its
-    group known. Each group's rows are gathered into one map of at most 27
-    entries, so no join is needed. Without ``by`` the result always has 26 rows,
+    group known. Each group's rows (at most 27) are gathered into one map of at
+    most 26 entries, so no join is needed. Without ``by`` the result always has 26 rows,
     even for empty input. Every column in ``values`` is filled with 0.
     """
     entry = F.when(F.col(letter).isin(*ALPHABET), F.struct(F.col(letter), F.struct(*values).alias("_v")))
