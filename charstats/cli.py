@@ -1,6 +1,7 @@
 """Command-line entry to the end-to-end jobs, for ``spark-submit``.
 
     spark-submit charstats/cli.py two-pass INPUT OUTPUT [--reducers N] [--format text|parquet]
+    python -m charstats two-pass INPUT OUTPUT          (the same, in a local session)
     spark-submit charstats/cli.py partials INPUT OUTPUT [--dense] [--reducers N]
     spark-submit charstats/cli.py tuples INPUT OUTPUT
     spark-submit charstats/cli.py whole-files INPUT
