@@ -98,9 +98,25 @@ def test_whole_file_and_byte_reports_print_26_lines(spark, workdir):
     assert printed[0] == "a: " + format(4 / 39 * 100, ".6f") + " %"
 
 
-def test_command_line(spark, workdir):
+@pytest.mark.parametrize(
+    "args, folder",
+    [
+        (["two-pass", "{in}", "{out}", "--reducers", "2"], True),
+        (["partials", "{in}", "{out}", "--dense"], True),
+        (["partials", "{in}", "{out}"], True),
+        (["tuples", "{in}", "{out}"], True),
+        (["whole-files", "{in}"], False),
+        (["bytes", "{in}"], False),
+    ],
+)
+def test_command_line(spark, workdir, capsys, args, folder):
     from charstats import cli
 
     corpus = make_corpus(os.path.join(workdir, "in"))
-    cli.main(["two-pass", corpus, os.path.join(workdir, "out"), "--reducers", "2"])
-    assert 1 <= len(lines_of(os.path.join(workdir, "out"))) <= 2
+    out = os.path.join(workdir, "out")
+    cli.main([a.replace("{in}", corpus).replace("{out}", out) for a in args])
+    if folder:
+        assert 1 <= len(lines_of(out)) <= 2
+    else:
+        printed = capsys.readouterr().out.splitlines()
+        assert [line[0] for line in printed[-26:]] == list(ALPHABET)
