@@ -70,3 +70,18 @@ def test_partitioning_does_not_matter(texts, rows, parts):
     base = sorted(tuple(r) for r in letter_frequency(df, dense=True).collect())
     spread = sorted(tuple(r) for r in letter_frequency(df.repartition(parts), dense=True).collect())
     assert spread == base
+
+
+@SETTINGS
+@given(blobs=st.lists(st.one_of(st.none(), st.binary(max_size=40)), max_size=10))
+def test_folded_byte_histogram_equals_letter_counts_of_latin1_text(spark, blobs):
+    from pyspark.sql import functions as F
+
+    from charstats.operators.histograms import byte_histogram
+
+    df = spark.createDataFrame([(None if b is None else bytearray(b),) for b in blobs], "content binary")
+    folded = {r["letter"]: r["n"] for r in fold_histogram(byte_histogram(df)).collect()}
+    latin1 = df.select(F.decode("content", "ISO-8859-1").alias("text"))
+    assert folded == {r["letter"]: r["n"] for r in letter_counts(latin1).collect()}
+    expected = Counter(chr(b).lower() for blob in blobs if blob for b in blob if 65 <= b <= 90 or 97 <= b <= 122)
+    assert folded == dict(expected)

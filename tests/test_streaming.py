@@ -107,3 +107,26 @@ def test_line_stream_reads_one_table_file(spark, workdir):
     spark.createDataFrame(BATCHES[0], LINES_SCHEMA).coalesce(1).write.parquet(os.path.join(workdir, "x"))
     stream = read_line_stream(spark, os.path.join(workdir, "x"), file_glob="*.parquet")
     assert stream.isStreaming
+
+
+def test_file_count_merges_replace_only_changed_files(spark):
+    from charstats.streaming import merge_dense_file_counts, merge_file_counts
+
+    old = spark.createDataFrame(
+        [("f1", "a", 2, 3, 200 / 3), ("f1", "b", 1, 3, 100 / 3), ("f2", "c", 5, 5, 100.0)],
+        "file string, letter string, n bigint, total bigint, pct double",
+    )
+    changed = spark.createDataFrame([("f1", "b", 4), ("f3", "z", 1)], "file string, letter string, n bigint")
+    got = {(r["file"], r["letter"]): (r["n"], r["total"]) for r in merge_file_counts(old, changed).collect()}
+    assert got == {("f1", "a"): (2, 6), ("f1", "b"): (4, 6), ("f2", "c"): (5, 5), ("f3", "z"): (1, 1)}
+
+    dense_old = spark.createDataFrame(
+        [("f1", c, 1 if c == "a" else 0, 1) for c in "abcdefghijklmnopqrstuvwxyz"], "file string, letter string, n bigint, total bigint"
+    )
+    dense_changed = spark.createDataFrame([("f1", "q", 2), ("f9", "", 3)], "file string, letter string, n bigint")
+    merged = merge_dense_file_counts(dense_old, dense_changed).collect()
+    by_file = {}
+    for r in merged:
+        by_file.setdefault(r["file"], {})[r["letter"]] = (r["n"], r["total"])
+    assert len(by_file["f1"]) == 26 and by_file["f1"]["a"] == (1, 3) and by_file["f1"]["q"] == (2, 3)
+    assert len(by_file["f9"]) == 26 and all(v == (0, 0) for v in by_file["f9"].values())
