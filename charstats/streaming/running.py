@@ -45,11 +45,14 @@ def read_line_stream(
     batch = spark.read
     if file_glob is not None:
         batch = batch.option("pathGlobFilter", file_glob)
+    if schema is not None:
+        batch = batch.schema(schema)
     present = batch.parquet(source_dir) if (schema is None or spread_out) else None
     stream = reader.schema(schema if schema is not None else present.schema).parquet(source_dir)
     if spread_out:
         cores = spark.sparkContext.defaultParallelism
-        if present.rdd.getNumPartitions() < cores:
+        # Judged by the files already there; a stream that starts empty is left alone.
+        if 0 < present.rdd.getNumPartitions() < cores:
             stream = stream.repartition(cores)
     return stream
 

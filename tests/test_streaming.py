@@ -130,3 +130,10 @@ def test_file_count_merges_replace_only_changed_files(spark):
         by_file.setdefault(r["file"], {})[r["letter"]] = (r["n"], r["total"])
     assert len(by_file["f1"]) == 26 and by_file["f1"]["a"] == (1, 3) and by_file["f1"]["q"] == (2, 3)
     assert len(by_file["f9"]) == 26 and all(v == (0, 0) for v in by_file["f9"].values())
+
+
+def test_line_stream_may_start_on_an_empty_folder(spark, workdir):
+    folder = os.path.join(workdir, "empty")
+    os.makedirs(folder)
+    stream = read_line_stream(spark, folder, schema=LINES_SCHEMA)
+    assert stream.isStreaming and stream.columns == ["file", "offset", "text"]
