@@ -27,22 +27,27 @@ def read_line_stream(
     max_files_per_trigger: int | None = None,
     schema=None,
     spread_out: bool = True,
+    recursive: bool = False,
 ) -> DataFrame:
     """Parquet files of lines arriving in ``source_dir``, as a stream.
 
-    ``file_glob`` limits the files to names that match; the schema is taken
-    from the files already there unless it is given. With ``spread_out``, when
-    the files already there scan into fewer splits than the cluster has cores
-    (a single file with few row groups), micro-batches are spread round-robin
-    over the cores, as :func:`charstats.sources.spread` does for tables; a
-    stream of many files is read as it is.
+    ``file_glob`` limits the files to names that match; ``recursive`` also
+    picks up files in sub-folders (each delivery in a folder of its own). The
+    schema is taken from the files already there unless it is given. With
+    ``spread_out``, when the files already there scan into fewer splits than
+    the cluster has cores (a single file with few row groups), micro-batches
+    are spread round-robin over the cores, as :func:`charstats.sources.spread`
+    does for tables; a stream of many files is read as it is.
     """
     reader = spark.readStream
+    batch = spark.read
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+        batch = batch.option("recursiveFileLookup", "true")
     if file_glob is not None:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    batch = spark.read
     if file_glob is not None:
         batch = batch.option("pathGlobFilter", file_glob)
     if schema is not None:

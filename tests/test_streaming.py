@@ -29,8 +29,7 @@ def deliver(spark, folder, index):
 
 
 def stream_of(spark, folder):
-    reader = spark.readStream.schema(LINES_SCHEMA).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", "1")
-    return reader.parquet(folder)
+    return read_line_stream(spark, folder, max_files_per_trigger=1, schema=LINES_SCHEMA, recursive=True)
 
 
 def run(start, spark, source, table, checkpoint):
