@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from charstats.llm import language, mixing, simhash
+from charstats.llm import decontamination, language, mixing, repeats, simhash, training_order
 from charstats.plans.tables import DOCUMENTS, table_path
+from charstats.plans.workspace import scratch_path
+
+BENCHMARK = "benchmark"
 
 LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
 LONG_DOCUMENT_WORDS = 1000
@@ -46,3 +49,19 @@ def document_mix(docs: DataFrame) -> DataFrame:
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ids of the mix, once for every epoch that a document is read in."""
     return document_mix(_table(spark, tables_dir, DOCUMENTS)).select("doc_id", "epoch", "lang", "source")
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and its place."""
+    return decontamination.leaked_items(_table(spark, tables_dir, DOCUMENTS), _table(spark, tables_dir, BENCHMARK))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once strings of 400 bytes that occur elsewhere too are removed."""
+    rows = repeats.without_repeats(_table(spark, tables_dir, DOCUMENTS), threshold=400)
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_in_training_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents written as token sequences in training order; a row for each sequence."""
+    return training_order.write_training_order(_table(spark, tables_dir, DOCUMENTS), scratch_path(spark, "training-order"))
