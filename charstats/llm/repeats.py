@@ -134,9 +134,14 @@ def _blocks(batches: Iterator[pa.RecordBatch], threshold: int, block: int) -> It
             yield pa.record_batch(arrays, names=["run", "first", "last", "back", "core", "whole_a", "whole_b"])
 
 
+def _often(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``keys`` that two rows or more have; stored, so that a join with them can split a key that very many have."""
+    return stored(rows.groupBy(*keys).count().where("count > 1").select(*keys), "often")
+
+
 def _with_repeated(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """``rows`` with a column ``name``: whether another row has the same ``keys``."""
-    often = rows.groupBy(*keys).count().where("count > 1").select(*keys, F.lit(True).alias(name))
+    often = _often(rows, keys).withColumn(name, F.lit(True))
     return rows.join(often, list(keys), "left").withColumn(name, F.coalesce(name, F.lit(False)))
 
 
@@ -159,8 +164,7 @@ def repeated_strings(docs: DataFrame, threshold: int = 400) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, text_hash long, first long, last long, back long, rank long, whole_a long, whole_b long"
     runs = stored(docs.mapInArrow(lambda b: _runs(b, threshold), schema), "runs")
-    often = runs.groupBy("rank").count().where("count > 1").select("rank")
-    ranked = _with_repeated(runs.join(often, "rank", "left_semi"), ["whole_a", "whole_b"], "repeated")
+    ranked = _with_repeated(runs.join(_often(runs, ["rank"]), "rank", "left_semi"), ["whole_a", "whole_b"], "repeated")
     ranked = stored(ranked.withColumn("run", F.monotonically_increasing_id()), "ranked")
 
     # Few runs are repeated in part: those at either end of a repeated passage.
