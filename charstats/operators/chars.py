@@ -108,13 +108,16 @@ def letter_rows(
     return chars.where(is_letter).select(*by, letter.alias("letter"))
 
 
-def explode_chars(df: DataFrame, col: Column | str = "text", by: Sequence[str] = ()) -> DataFrame:
+def explode_chars(df: DataFrame, col: Column | str = "text", by: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
     """``(by..., ch)``: one row per code point of the text, kept exactly as it is.
 
     Empty and NULL text give no rows and no row holds an empty string. In text
     read from files, a malformed byte sequence gives one U+FFFD character
-    instead of merging with the character after it.
+    instead of merging with the character after it. ``partitions`` deals the
+    rows out to so many tasks first, for a source that too few tasks can read.
     """
+    if partitions is not None:
+        df = df.repartition(partitions)
     return char_rows(df, col, by, transform=F.make_valid_utf8)
 
 

@@ -1,9 +1,8 @@
 """Letter counts and totals.
 
-Counting is a plain ``groupBy(...).count()`` over the letter stream, which Spark
-runs as a partial aggregate in every task (at most 26 rows per group leave a
-task) followed by a final aggregate after the shuffle. A group that holds a
-third of all rows therefore costs no more shuffle than any other.
+Every task adds up its own counts first (at most 26 rows per group leave it), and
+Spark adds those up after the shuffle. A group that holds a third of all rows
+therefore costs no more shuffle than any other.
 """
 
 from __future__ import annotations
@@ -13,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from charstats.functions.text import ALPHABET, keep_letters, unicode_fold_letters
+from charstats.functions.text import ALPHABET, FOLDS, keep_letters, unicode_fold_letters
 from charstats.operators.chars import letter_rows, piece_rows
+from charstats.operators.kernels import arrow_letter_counts
 
 
 def letter_total(df: DataFrame, col: Column | str = "text", by: Sequence[str] = (), fold: str = "ascii") -> DataFrame:
@@ -35,32 +35,27 @@ def letter_counts(
     by: Sequence[str] = (),
     fold: str = "ascii",
     dense: bool = False,
-    method: str = "builtin",
+    method: str = "arrow",
 ) -> DataFrame:
     """``(by..., letter, n)``: how often each letter occurs in each group.
 
     Sparse by default (only letters seen). With ``dense`` every group of the
     input, including groups without any letter, has all 26 letters.
 
-    ``method='builtin'`` runs entirely in Spark's generated code.
-    ``method='arrow'`` counts bytes per Arrow batch with NumPy instead, which
-    is faster for the ASCII fold but needs Python workers; it does not support
-    the Unicode fold.
+    ``method='arrow'`` counts the bytes of Arrow batches with NumPy.
+    ``method='builtin'`` gives the same counts without Python workers: every
+    character becomes a row, which takes longer. ``col`` can also be binary with
+    the former; a byte is then a letter if it is one in ASCII.
     """
+    if fold not in FOLDS:
+        raise ValueError(f"fold must be one of {FOLDS}, not {fold!r}")
     if method == "arrow":
-        if fold != "ascii":
-            raise ValueError("the Arrow kernel counts ASCII letters only; use method='builtin' for fold='unicode'")
-        from charstats.operators.kernels import arrow_letter_counts
-
-        counts = arrow_letter_counts(df, col, by, keep_groups=dense)
-        return complete_alphabet(counts, by) if dense else counts
-    if method != "builtin":
-        raise ValueError(f"method must be 'builtin' or 'arrow', not {method!r}")
-    rows = letter_rows(df, col, by, fold, keep_groups=dense)
-    counts = rows.groupBy(*by, "letter").agg(F.count(F.lit(1)).alias("n"))
-    if dense:
-        return complete_alphabet(counts, by)
-    return counts
+        counts = arrow_letter_counts(df, col, by, fold, keep_groups=dense)
+    elif method == "builtin":
+        counts = letter_rows(df, col, by, fold, keep_groups=dense).groupBy(*by, "letter").agg(F.count(F.lit(1)).alias("n"))
+    else:
+        raise ValueError(f"method must be 'arrow' or 'builtin', not {method!r}")
+    return complete_alphabet(counts, by) if dense else counts
 
 
 def complete_alphabet(

@@ -49,7 +49,7 @@ def letter_frequency(
     fold: str = "ascii",
     dense: bool = False,
     on_empty: str = "zero",
-    method: str = "builtin",
+    method: str = "arrow",
 ) -> DataFrame:
     """``(by..., letter, n, total, pct)``: each letter's share of its group's letters.
 

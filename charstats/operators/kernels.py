@@ -1,23 +1,21 @@
-"""An Arrow-batched byte-counting kernel, the opt-in fast path for histograms and ASCII letters.
+"""Counting the bytes of Arrow batches with NumPy, the fast path for histograms and letters.
 
-Each Arrow batch of a text or binary column is counted with one NumPy
-``bincount`` over its value buffer (the UTF-8 bytes of a string column, the
-raw bytes of a binary one). A batch emits at most 256 rows per group it holds
-(``(by..., byte, n)``); Spark then adds the partial counts with an ordinary
-aggregate, so the work is partitioned and shuffled by Spark as usual.
+Each batch of a text or binary column is counted byte by byte from its value
+buffer, a few MB at a time. It yields a few rows for each group it holds, and
+Spark adds up these partial counts with an ordinary aggregate, so the work is
+partitioned and shuffled by Spark as usual.
 
 Counting UTF-8 bytes counts ASCII characters exactly, since every byte of a
-multi-byte sequence is 0x80 or above; the ASCII letters a string holds are
-therefore its bytes 0x41-0x5A and 0x61-0x7A.
+longer sequence is 0x80 or above. Lower-casing by Unicode rules makes ASCII
+letters of only two more characters, which are found by their bytes.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -27,95 +25,122 @@ from pyspark.sql import types as T
 
 from charstats.functions.text import as_column
 
-# Shipped to Python workers by value: executors need only NumPy, pandas and pyarrow.
+# Shipped to Python workers by value: executors need only NumPy and pyarrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _VALUE = "_value"
+_SLICE = 4 << 20
+_ALPHABET = [chr(c) for c in range(ord("a"), ord("z") + 1)]
+#: Characters beyond ASCII whose lower-case form has an ASCII letter: Kelvin sign, capital I with dot.
+_UNICODE_LETTERS = {"k": "\u212a".encode(), "i": "\u0130".encode()}
 
 
 def _bytes_of(array: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The concatenated value bytes and each row's length; NULL counts as empty."""
-    if isinstance(array, pa.ChunkedArray):
-        array = array.combine_chunks()
+    """The concatenated value bytes and the position where each row ends; NULL counts as empty."""
     if array.null_count:
-        empty = "" if pa.types.is_string(array.type) or pa.types.is_large_string(array.type) else b""
-        array = pc.fill_null(array, empty)
+        array = pc.fill_null(array, "" if pa.types.is_string(array.type) or pa.types.is_large_string(array.type) else b"")
     large = pa.types.is_large_string(array.type) or pa.types.is_large_binary(array.type)
-    offsets = np.frombuffer(array.buffers()[1], dtype=np.int64 if large else np.int32)
-    offsets = offsets[array.offset : array.offset + len(array) + 1]
-    data_buffer = array.buffers()[2]
-    if data_buffer is None or len(array) == 0:
-        return np.zeros(0, dtype=np.uint8), np.zeros(len(array), dtype=np.int64)
-    data = np.frombuffer(data_buffer, dtype=np.uint8)[offsets[0] : offsets[-1]]
-    return data, np.diff(offsets).astype(np.int64)
-
-
-def _count_batches(batches, by: list[str], keep_groups: bool):
+    offsets = np.frombuffer(array.buffers()[1], dtype=np.int64 if large else np.int32)[array.offset : array.offset + len(array) + 1]
+    buffer = array.buffers()[2]
+    data = np.zeros(0, np.uint8) if buffer is None else np.frombuffer(buffer, np.uint8)[offsets[0] : offsets[-1]]
+    return data, offsets[1:].astype(np.int64) - offsets[0]
+
+
+def _groups_of(batch: pa.RecordBatch, by: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's group number, and a row of each group. NULL is a value like any other."""
+    codes = np.zeros(batch.num_rows, np.int64)
+    for name in by:
+        values = pc.dictionary_encode(batch[name], null_encoding="encode")
+        codes = np.unique(codes * max(len(values.dictionary), 1) + values.indices.to_numpy(zero_copy_only=False), return_inverse=True)[1]
+    _, rows, groups = np.unique(codes, return_index=True, return_inverse=True)
+    return groups, rows
+
+
+def _slices(data: np.ndarray, ends: np.ndarray, groups: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The data a few MB at a time: where the slice starts, its bytes, and the group of each byte."""
+    starts = np.concatenate(([0], ends[:-1]))
+    for start in range(0, len(data), _SLICE):
+        stop = min(start + _SLICE, len(data))
+        rows = slice(np.searchsorted(ends, start, "right"), np.searchsorted(starts, stop, "left"))
+        lengths = np.minimum(ends[rows], stop) - np.maximum(starts[rows], start)
+        yield start, data[start:stop], np.repeat(groups[rows], lengths)
+
+
+def _byte_counts(data: np.ndarray, ends: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
+    counts = np.zeros(n_groups * 256, np.int64)
+    for _, part, owners in _slices(data, ends, groups):
+        counts += np.bincount(owners * 256 + part if n_groups > 1 else part, minlength=len(counts))
+    return counts.reshape(n_groups, 256)
+
+
+def _letter_counts(data: np.ndarray, ends: np.ndarray, groups: np.ndarray, n_groups: int, unicode: bool) -> np.ndarray:
+    counts = _byte_counts(data, ends, groups, n_groups)
+    letters = counts[:, 65:91] + counts[:, 97:123]
+    for letter, sequence in _UNICODE_LETTERS.items() if unicode else ():
+        at = np.flatnonzero(data[: len(data) - len(sequence) + 1] == sequence[0])
+        for i, byte in enumerate(sequence[1:], 1):
+            at = at[data[at + i] == byte]
+        letters[:, _ALPHABET.index(letter)] += np.bincount(groups[np.searchsorted(ends, at, "right")], minlength=n_groups)
+    return letters
+
+
+def _count_batches(batches: Iterator[pa.RecordBatch], by: list[str], count: Callable, labels: pa.Array, names: list[str], keep_groups: bool) -> Iterator[pa.RecordBatch]:
+    """Rows ``(by..., label, n)`` of the counts above zero; with ``keep_groups`` a group without any has a NULL label."""
     for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        data, lengths = _bytes_of(batch.column(batch.schema.get_field_index(_VALUE)))
-        if not by:
-            counts = np.bincount(data, minlength=256)[None, :]
-            keys = pd.DataFrame(index=[0])
-        else:
-            frame = batch.select(by).to_pandas()
-            group_ids = frame.groupby(by, dropna=False, sort=False).ngroup().to_numpy()
-            n_groups = int(group_ids.max()) + 1
-            row_groups = np.repeat(group_ids, lengths)
-            counts = np.bincount(row_groups * 256 + data, minlength=n_groups * 256).reshape(n_groups, 256)
-            first_rows = np.unique(group_ids, return_index=True)[1]
-            keys = frame.iloc[first_rows].reset_index(drop=True)
-        group_index, byte = np.nonzero(counts)
-        out = keys.iloc[group_index].reset_index(drop=True)
-        out["byte"] = byte.astype(np.int32)
-        out["n"] = counts[group_index, byte].astype(np.int64)
-        if keep_groups:
-            seen = np.zeros(len(keys), dtype=bool)
-            seen[group_index] = True
-            empty = keys[~seen].reset_index(drop=True)
-            empty["byte"] = np.int32(-1)
-            empty["n"] = np.int64(0)
-            out = pd.concat([out, empty], ignore_index=True)
-        yield pa.RecordBatch.from_pandas(out, preserve_index=False)
-
-
-def arrow_byte_counts(df: DataFrame, col: Column | str, by: Sequence[str] = (), keep_groups: bool = False) -> DataFrame:
-    """``(by..., byte, n)``: partial byte counts per Arrow batch, not yet added up.
-
-    ``col`` is a string column (its UTF-8 bytes are counted) or a binary column.
-    With ``keep_groups`` a group whose values hold no byte gets one row with
-    byte -1 and n 0, so that it is not lost.
-    """
+        if batch.num_rows:
+            data, ends = _bytes_of(batch[_VALUE])
+            groups, rows = _groups_of(batch, by)
+            counts = count(data, ends, groups, len(rows))
+            owner, label = np.nonzero(counts)
+            n = counts[owner, label]
+            found = labels.take(pa.array(label))
+            if keep_groups:
+                empty = np.flatnonzero(~counts.any(axis=1))
+                owner, n = np.concatenate((owner, empty)), np.concatenate((n, np.zeros(len(empty), np.int64)))
+                found = pa.concat_arrays([found, pa.nulls(len(empty), labels.type)])
+            keys = [batch[name].take(pa.array(rows[owner])) for name in by]
+            yield pa.record_batch([*keys, found, pa.array(n)], names=names)
+
+
+def _partial_counts(df: DataFrame, col: Column | str, by: Sequence[str], count: Callable, labels: pa.Array, label: T.StructField, keep_groups: bool = False) -> DataFrame:
     by = list(by)
     narrowed = df.select(*by, as_column(col).alias(_VALUE))
-    fields = [narrowed.schema[b] for b in by]
-    schema = T.StructType([*fields, T.StructField("byte", T.IntegerType()), T.StructField("n", T.LongType())])
-    return narrowed.mapInArrow(lambda it: _count_batches(it, by, keep_groups), schema)
+    schema = T.StructType([*(narrowed.schema[b] for b in by), label, T.StructField("n", T.LongType())])
+    return narrowed.mapInArrow(lambda batches: _count_batches(batches, by, count, labels, schema.names, keep_groups), schema)
 
 
 def arrow_byte_histogram(df: DataFrame, col: Column | str, by: Sequence[str] = ()) -> DataFrame:
-    """``(by..., byte, n)``: byte histogram through the Arrow kernel."""
-    partial = arrow_byte_counts(df, col, by)
-    return partial.groupBy(*by, "byte").agg(F.sum("n").cast("long").alias("n"))
+    """``(by..., byte, n)``: how often each byte value occurs in a binary column or a text's UTF-8 form."""
+    labels = pa.array(range(256), pa.int32())
+    partial = _partial_counts(df, col, by, _byte_counts, labels, T.StructField("byte", T.IntegerType()))
+    return partial.groupBy(*by, "byte").agg(F.sum("n").alias("n"))
 
 
-def arrow_letter_counts(df: DataFrame, col: Column | str, by: Sequence[str] = (), keep_groups: bool = False) -> DataFrame:
-    """``(by..., letter, n)``: ASCII letter counts, case folded, through the Arrow kernel.
+def partial_letter_counts(df: DataFrame, col: Column | str, by: Sequence[str] = (), fold: str = "ascii", keep_groups: bool = False) -> DataFrame:
+    """``(by..., letter, n)``: letter counts per batch, not yet added up; groups and letters can repeat.
 
-    With ``keep_groups`` groups without letters keep one '' marker row, as the
-    built-in letter stream does.
+    With ``keep_groups`` a group whose rows in a batch hold no letter has one
+    row with the letter '' and n 0, so that it is not lost.
     """
-    partial = arrow_byte_counts(df, col, by, keep_groups)
-    code = F.col("byte")
-    is_letter = code.between(65, 90) | code.between(97, 122)
-    if keep_groups:
-        # Every group keeps a row: bytes that are not letters become the '' marker.
-        letters = partial.select(
-            *by,
-            F.when(is_letter, F.lower(F.char(code))).otherwise(F.lit("")).alias("letter"),
-            F.when(is_letter, F.col("n")).otherwise(F.lit(0)).alias("n"),
-        )
-    else:
-        letters = partial.where(is_letter).select(*by, F.lower(F.char(code)).alias("letter"), "n")
-    return letters.groupBy(*by, "letter").agg(F.sum("n").cast("long").alias("n"))
+    unicode = fold == "unicode"
+    partial = _partial_counts(
+        df, col, by, lambda *args: _letter_counts(*args, unicode), pa.array(_ALPHABET), T.StructField("letter", T.StringType()), keep_groups
+    )
+    return partial.withColumn("letter", F.coalesce("letter", F.lit(""))) if keep_groups else partial
+
+
+def letter_vector(col: Column | str) -> Column:
+    """Each row's own counts of a to z, as an array of 26 numbers; all zero for NULL."""
+
+    @F.arrow_udf("array<long>")
+    def count(values: pa.Array) -> pa.Array:
+        data, ends = _bytes_of(values)
+        counts = _letter_counts(data, ends, np.arange(len(values)), len(values), unicode=False)
+        return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * len(_ALPHABET), counts.ravel())
+
+    return count(as_column(col))
+
+
+def arrow_letter_counts(df: DataFrame, col: Column | str, by: Sequence[str] = (), fold: str = "ascii", keep_groups: bool = False) -> DataFrame:
+    """``(by..., letter, n)``: the added-up counts of :func:`partial_letter_counts`."""
+    return partial_letter_counts(df, col, by, fold, keep_groups).groupBy(*by, "letter").agg(F.sum("n").alias("n"))

@@ -65,9 +65,9 @@ def stored_total_shares(saved: DataFrame, path: str = "path", line: str = "line"
 
     Returns ``(shares, failed)``. ``shares`` is ``(run, letter, n, total, pct)``
     with ``pct`` NULL when the total is 0; the total is taken as saved, so
-    shares need not add to 100. A run with any malformed line, or without its
-    total file, fails as a whole: it has no rows in ``shares`` and one row in
-    ``failed`` as ``(run, reason)``.
+    shares need not add to 100. A run with any malformed line, without its
+    total file, or with a sum beyond 64 bits, fails as a whole: it has no rows
+    in ``shares`` and one row in ``failed`` as ``(run, reason)``.
 
     The lines are scanned once. They are first aggregated per run, file kind
     and key (a partial aggregate in every task); the run-level outcome is then
@@ -79,21 +79,19 @@ def stored_total_shares(saved: DataFrame, path: str = "path", line: str = "line"
         run.alias("run"), is_total.alias("_is_total"), is_counts.alias("_is_counts"), "key", "n", "well_formed"
     )
     per_key = parsed.groupBy("run", "_is_total", "_is_counts", "key").agg(
-        F.sum("n").cast("long").alias("n"), F.bool_or(~F.col("well_formed")).alias("_bad")
+        F.sum(F.col("n").cast("decimal(20,0)")).alias("n"), F.bool_or(~F.col("well_formed")).alias("_bad")
     )
     runs = Window.partitionBy("run")
-    per_run = per_key.select(
+    total = F.sum(F.when(F.col("_is_total"), F.col("n"))).over(runs)
+    fits = F.col("n").isNull() | F.col("n").try_cast("long").isNotNull()
+    per_run = per_key.withColumn("total", total).select(
         "*",
         F.bool_or("_bad").over(runs).alias("_run_bad"),
         F.bool_or("_is_total").over(runs).alias("_has_total"),
-        F.sum(F.when(F.col("_is_total"), F.col("n"))).over(runs).cast("long").alias("total"),
+        F.bool_or(~fits | (F.col("total").isNotNull() & F.col("total").try_cast("long").isNull())).over(runs).alias("_too_large"),
     )
-    ok = per_run.where(~F.col("_run_bad") & F.col("_has_total") & F.col("_is_counts"))
-    shares = (
-        ok.groupBy("run", F.col("key").alias("letter"))
-        .agg(F.sum("n").cast("long").alias("n"), F.first("total").alias("total"))
-        .select("run", "letter", "n", "total", percent("n", "total", "null").alias("pct"))
-    )
-    reason = F.when(F.col("_run_bad"), F.lit("malformed line")).otherwise(F.lit("no total file"))
-    failed = per_run.where(F.col("_run_bad") | ~F.col("_has_total")).select("run", reason.alias("reason")).distinct()
-    return shares, failed
+    ok = per_run.where(~F.col("_run_bad") & F.col("_has_total") & ~F.col("_too_large") & F.col("_is_counts"))
+    shares = ok.select("run", F.col("key").alias("letter"), F.col("n").cast("long").alias("n"), F.col("total").cast("long").alias("total"))
+    reason = F.when(F.col("_run_bad"), "malformed line").when(~F.col("_has_total"), "no total file").otherwise("sum beyond 64 bits")
+    failed = per_run.where(F.col("_run_bad") | ~F.col("_has_total") | F.col("_too_large")).select("run", reason.alias("reason")).distinct()
+    return shares.withColumn("pct", percent("n", "total", "null")), failed

@@ -14,11 +14,12 @@ from charstats.functions.text import month_start_utc
 from charstats.operators import chars as char_ops
 from charstats.operators import counts as count_ops
 from charstats.operators import histograms as hist_ops
+from charstats.operators.deviation import mix_deviation
 from charstats.operators.frequency import frequency_map, letter_frequency, with_percent, with_total
 from charstats.operators.partials import shard_partials
 from charstats.operators.saved_counts import TOTAL_KEY, parse_count_lines
 from charstats.plans import jobs
-from charstats.plans.tables import CORPUS_LINES, table_path
+from charstats.plans.tables import CORPUS_LINES, LINE_VERSIONS, table_path
 from charstats.plans.workspace import ensure_checkpoint_dir, require_new_output, scratch_path
 from charstats.sinks.report import write_counts
 from charstats.sources.files import read_count_lines, read_counts
@@ -51,6 +52,24 @@ def letter_shares_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return letter_frequency(monthly, "text", by=["month"])
 
 
+def letter_shares_by_source_file_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Letter shares per file and UTC month of writing, over every version of a growing file's lines."""
+    lines = read_table(spark, table_path(tables_dir, LINE_VERSIONS), ["file", "written", "text"])
+    monthly = lines.select("file", month_start_utc("written").alias("month"), "text")
+    return letter_frequency(monthly, "text", by=["file", "month"])
+
+
+def letter_shares_from_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The letter shares of all lines, folded from one histogram of their UTF-8 bytes."""
+    histogram = hist_ops.utf8_byte_histogram(lines_table(spark, tables_dir, ["text"]), "text")
+    return with_percent(with_total(hist_ops.fold_histogram(histogram)))
+
+
+def file_letter_mix_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each file's letters would have to change for its mix to be that of the whole corpus."""
+    return mix_deviation(lines_table(spark, tables_dir), "text", "file")
+
+
 def letter_shares_unicode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Letter shares with full Unicode lower-casing before the a-z filter."""
     return letter_frequency(lines_table(spark, tables_dir, ["text"]), "text", fold="unicode")

@@ -172,11 +172,5 @@ def byte_scan_share_report(
 
 
 def byte_letter_frequency(blobs: DataFrame, content: str = "content", by=(), dense: bool = True, on_empty: str = "nan") -> DataFrame:
-    """Letter frequency over raw bytes, each byte read as one ISO-8859-1 character.
-
-    That decoding maps bytes 0x41-0x5A and 0x61-0x7A, and only those, to ASCII
-    letters, so the letter filter sees exactly the letter bytes.
-    """
-    decoded = blobs.select(*by, F.decode(F.col(content), "ISO-8859-1").alias("_latin1"))
-    return letter_frequency(decoded, "_latin1", by=by, dense=dense, on_empty=on_empty)
-
+    """Letter frequency over raw bytes: 0x41-0x5A and 0x61-0x7A are letters, and no others."""
+    return letter_frequency(blobs, content, by=by, dense=dense, on_empty=on_empty)

@@ -86,6 +86,9 @@ def utf8_validation(blobs: DataFrame, quarantine_path: str | None = None) -> Dat
     report = utf8_report(visible)
     if quarantine_path is not None:
         require_new_output(blobs.sparkSession, quarantine_path)
+        # Two uses of one pass over the files; the report itself is small.
+        ensure_checkpoint_dir(blobs.sparkSession)
+        report = report.checkpoint(eager=True)
         report.where(~F.col("valid")).select("path").write.text(quarantine_path)
     return report
 

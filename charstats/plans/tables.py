@@ -7,6 +7,7 @@ CORPUS_FILES = "corpus_files"
 CORPUS_BLOBS = "corpus_blobs"
 SAVED_COUNTS = "saved_counts"
 LETTER_PARTIALS = "letter_partials"
+LINE_VERSIONS = "line_versions"
 DOCUMENTS = "documents"
 PAGES = "pages"
 CONVERSATIONS = "conversations"

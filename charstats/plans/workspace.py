@@ -56,6 +56,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, written as Spark's binary file reader writes paths."""
+    hpath, fs = _fs(spark, path)
+    return fs.makeQualified(hpath).toString().rstrip("/")
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly in ``path``; empty when it does not exist."""
     hpath, fs = _fs(spark, path)

@@ -7,8 +7,9 @@ from charstats.sources.files import (
     read_counts,
     read_files,
     read_lines,
+    read_valid_files,
 )
-from charstats.sources.tables import read_table, spread
+from charstats.sources.tables import read_table
 
 __all__ = [
     "UndecodableFileError",
@@ -18,5 +19,5 @@ __all__ = [
     "read_files",
     "read_lines",
     "read_table",
-    "spread",
+    "read_valid_files",
 ]

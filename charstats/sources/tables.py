@@ -7,25 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that has fewer input partitions than the cluster has cores.
-
-    A Parquet file with one row group is read by one task however many cores
-    there are. A round-robin repartition then lets every core count. A large
-    input already has more splits than cores and is left alone, so a corpus is
-    never shuffled just to be read. Spreading pays before heavy per-row work
-    such as splitting text into characters; it is wasted before an operator
-    that shuffles raw rows anyway, so readers of such tables turn it off.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def read_table(spark: SparkSession, path: str, columns: Sequence[str] | None = None, spread_out: bool = True) -> DataFrame:
-    """A Parquet table with only ``columns`` read, spread over the cores if it has few splits."""
+def read_table(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """A Parquet table with only ``columns`` read."""
     df = spark.read.parquet(path)
-    if columns is not None:
-        df = df.select(*columns)
-    return spread(df) if spread_out else df
+    return df if columns is None else df.select(*columns)

@@ -1,25 +1,20 @@
 """Streaming and incremental queries over the corpus tables.
 
-Each function reads its table as a stream (every file already in the folder
-arrives, in as many micro-batches as the source makes), runs the query until
-all available input is processed, and returns the stored result. Working
-files go below the shared checkpoint folder.
+Each function reads its table as a stream (every file already there arrives, in
+as many micro-batches as the source makes), runs the query until all available
+input is processed, and returns the state of the stored table. Working files go
+below the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from charstats.plans.tables import CORPUS_LINES, LETTER_PARTIALS
+from charstats.plans.tables import CORPUS_LINES, LETTER_PARTIALS, LINE_VERSIONS, table_path
 from charstats.plans.workspace import scratch_path
-from charstats.streaming.running import (
-    read_line_stream,
-    start_distinct_line_counts,
-    start_letter_counts_by_file,
-    start_letter_shares,
-)
-from charstats.streaming.snapshots import SnapshotTable
-from charstats.streaming.upsert import PARTIAL_COLUMNS, start_partials_upsert
+from charstats.streaming import running, upsert
 
 SHARES_SCHEMA = "letter string, n bigint, total bigint, pct double"
 FILE_SHARES_SCHEMA = "file string, letter string, n bigint, total bigint, pct double"
@@ -27,37 +22,44 @@ FILE_COUNTS_SCHEMA = "file string, letter string, n bigint, total bigint"
 PARTIALS_SCHEMA = "shard bigint, attempt int, letter string, n bigint, total bigint, written timestamp"
 
 
-def _run(spark: SparkSession, name: str, start, schema: str) -> DataFrame:
-    base = scratch_path(spark, name)
-    query = start(f"{base}/table", f"{base}/checkpoint")
-    query.awaitTermination()
-    result = SnapshotTable(spark, f"{base}/table").read()
-    return result if result is not None else spark.createDataFrame([], schema)
+def _run(rows: DataFrame, start: Callable, state: Callable, schema: str) -> DataFrame:
+    """Stream ``rows`` into a new stored table and return its state, also if there were none."""
+    spark = rows.sparkSession
+    base = scratch_path(spark, "streamed")
+    start(rows, f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    result = state(spark, f"{base}/table")
+    return spark.createDataFrame([], schema) if result is None else result
 
 
-def _table_stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    return read_line_stream(spark, tables_dir, file_glob=f"{table}.parquet")
+def _stream(spark: SparkSession, tables_dir: str, table: str, *columns: str) -> DataFrame:
+    return running.read_line_stream(spark, table_path(tables_dir, table)).select(*columns)
 
 
 def streaming_letter_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running letter shares over the corpus lines read as a stream."""
-    lines = _table_stream(spark, tables_dir, CORPUS_LINES).select("text")
-    return _run(spark, "streaming-letter-shares", lambda t, c: start_letter_shares(lines, t, c), SHARES_SCHEMA)
+    lines = _stream(spark, tables_dir, CORPUS_LINES, "text")
+    return _run(lines, running.start_letter_shares, running.letter_shares, SHARES_SCHEMA)
 
 
 def streaming_letter_counts_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-file letter counts and shares kept current over the corpus lines read as a stream."""
-    lines = _table_stream(spark, tables_dir, CORPUS_LINES).select("file", "text")
-    return _run(spark, "streaming-file-shares", lambda t, c: start_letter_counts_by_file(lines, t, c), FILE_SHARES_SCHEMA)
+    lines = _stream(spark, tables_dir, CORPUS_LINES, "file", "text")
+    return _run(lines, running.start_letter_counts_by_file, running.file_letter_shares, FILE_SHARES_SCHEMA)
 
 
 def incremental_file_letter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored per-file letter counts over delivered lines, each (file, offset) counted once."""
-    lines = _table_stream(spark, tables_dir, CORPUS_LINES).select("file", "offset", "text")
-    return _run(spark, "incremental-file-counts", lambda t, c: start_distinct_line_counts(lines, t, c), FILE_COUNTS_SCHEMA)
+    lines = _stream(spark, tables_dir, CORPUS_LINES, "file", "offset", "text")
+    return _run(lines, running.start_distinct_line_counts, running.distinct_line_counts, FILE_COUNTS_SCHEMA)
+
+
+def revised_file_letter_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each file's letter shares over its lines as last edited, kept current while edits arrive."""
+    lines = _stream(spark, tables_dir, LINE_VERSIONS, "file", "line_no", "version", "text")
+    return _run(lines, running.start_revised_lines, running.revised_file_shares, FILE_SHARES_SCHEMA)
 
 
 def upsert_shard_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered shard partials merged into a stored table, the latest attempt of each shard kept."""
-    partials = _table_stream(spark, tables_dir, LETTER_PARTIALS).select(*PARTIAL_COLUMNS)
-    return _run(spark, "upsert-partials", lambda t, c: start_partials_upsert(partials, t, c), PARTIALS_SCHEMA)
+    partials = _stream(spark, tables_dir, LETTER_PARTIALS, *upsert.PARTIAL_COLUMNS)
+    return _run(partials, upsert.start_partials_upsert, upsert.stored_partials, PARTIALS_SCHEMA)

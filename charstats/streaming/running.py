@@ -1,11 +1,10 @@
-"""Letter shares kept current over lines read as a stream.
-
-The stream's counts live in Structured Streaming's state store, which is
-checkpointed together with the source offsets, so a stopped query resumes
-where it stopped with no line lost or counted twice. After each micro-batch
-the changed results are merged into a stored :class:`SnapshotTable`; the
-merge writes absolute counts, and a batch that is replayed after a stop is
-recognised by its id and skipped, so the stored table is exactly-once too.
+"""Letter counts kept current over lines read as a stream.
+
+The running counts live in Structured Streaming's state store, which is
+checkpointed together with the source offsets, so a stopped query resumes where
+it stopped with no line lost or counted twice. After each micro-batch the counts
+that changed are appended to a :class:`ChangeTable`. A running count only grows,
+so the largest stored one is the current one.
 """
 
 from __future__ import annotations
@@ -14,168 +13,144 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from charstats.operators.chars import letter_rows
 from charstats.operators.counts import complete_alphabet
 from charstats.operators.frequency import with_percent, with_total
-from charstats.streaming.snapshots import SnapshotTable
+from charstats.operators.kernels import letter_vector, partial_letter_counts
+from charstats.plans.workspace import is_folder
+from charstats.streaming.changes import ChangeTable, stream_id
+
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def read_line_stream(
     spark: SparkSession,
-    source_dir: str,
-    file_glob: str | None = None,
+    path: str,
     max_files_per_trigger: int | None = None,
     schema=None,
-    spread_out: bool = True,
     recursive: bool = False,
 ) -> DataFrame:
-    """Parquet files of lines arriving in ``source_dir``, as a stream.
-
-    ``file_glob`` limits the files to names that match; ``recursive`` also
-    picks up files in sub-folders (each delivery in a folder of its own). The
-    schema is taken from the files already there unless it is given. With
-    ``spread_out``, when the files already there scan into fewer splits than
-    the cluster has cores (a single file with few row groups), micro-batches
-    are spread round-robin over the cores, as :func:`charstats.sources.spread`
-    does for tables; a stream of many files is read as it is.
+    """Parquet files of lines arriving in the folder ``path``, as a stream.
+
+    ``path`` can also be a single file, which is then all that the stream reads.
+    ``recursive`` also picks up files in sub-folders (each delivery in a folder
+    of its own). The schema is taken from the files already there unless it is
+    given.
     """
-    reader = spark.readStream
-    batch = spark.read
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-        batch = batch.option("recursiveFileLookup", "true")
-    if file_glob is not None:
-        reader = reader.option("pathGlobFilter", file_glob)
+    options = {"recursiveFileLookup": str(recursive).lower()}
+    folder = path.rstrip("/")
+    if not is_folder(spark, path):
+        folder, _, options["pathGlobFilter"] = folder.rpartition("/")
     if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if file_glob is not None:
-        batch = batch.option("pathGlobFilter", file_glob)
-    if schema is not None:
-        batch = batch.schema(schema)
-    present = batch.parquet(source_dir) if (schema is None or spread_out) else None
-    stream = reader.schema(schema if schema is not None else present.schema).parquet(source_dir)
-    if spread_out:
-        cores = spark.sparkContext.defaultParallelism
-        # Judged by the files already there; a stream that starts empty is left alone.
-        if 0 < present.rdd.getNumPartitions() < cores:
-            stream = stream.repartition(cores)
-    return stream
-
-
-def _start(counts: DataFrame, mode: str, apply, checkpoint_dir: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
-    writer = counts.writeStream.outputMode(mode).foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time is not None:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+        options["maxFilesPerTrigger"] = str(max_files_per_trigger)
+    if schema is None:
+        schema = spark.read.options(**options).parquet(folder).schema
+    return spark.readStream.options(**options).schema(schema).parquet(folder)
 
 
-def start_letter_shares(
-    lines: DataFrame,
+def start_appending(
+    rows: DataFrame,
     table_path: str,
     checkpoint_dir: str,
-    col: str = "text",
+    mode: str = "append",
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``(letter, n, total, pct)`` over a stream of lines current in a stored table.
-
-    The running state is at most 26 counts, so each batch rewrites the result
-    whole (complete output mode).
-    """
-    counts = letter_rows(lines, col).groupBy("letter").agg(F.count(F.lit(1)).alias("n"))
-    spark = lines.sparkSession
-    table = SnapshotTable(spark, table_path)
+    """Append each micro-batch of ``rows`` to the stored table, once."""
+    spark = rows.sparkSession
+    table = ChangeTable(spark, table_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # At most 26 rows: one file per snapshot.
-        table.merge(batch, batch_id, lambda _old, new: with_percent(with_total(new)).coalesce(1))
+        table.append(batch, stream_id(spark, checkpoint_dir), batch_id)
 
-    return _start(counts, "complete", apply, checkpoint_dir, available_now, processing_time)
+    writer = rows.writeStream.outputMode(mode).foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time is not None:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
 
 
-def merge_file_counts(old: DataFrame | None, changed: DataFrame) -> DataFrame:
-    """The stored per-file shares after replacing the counts of changed (file, letter) keys.
+def current_counts(table: ChangeTable, by: list[str]) -> DataFrame | None:
+    """``(by..., letter, n)``: the running counts of the stream that wrote last.
 
-    ``changed`` holds absolute running counts. Only files in ``changed`` get
-    new rows (with totals and shares recomputed); other files are copied.
+    A stream with a new checkpoint starts to count again from nothing, so its
+    counts replace those of the stream before it.
     """
-    changed = changed.select("file", "letter", "n")
-    if old is None:
-        return with_percent(with_total(changed, by=["file"]))
-    files = changed.select("file").distinct()
-    untouched = old.join(files, "file", "left_anti")
-    kept_letters = old.join(files, "file", "left_semi").select("file", "letter", "n").join(changed, ["file", "letter"], "left_anti")
-    touched = with_percent(with_total(kept_letters.unionByName(changed), by=["file"]))
-    return untouched.unionByName(touched.select(*old.columns))
-
-
-def start_letter_counts_by_file(
-    lines: DataFrame,
-    table_path: str,
-    checkpoint_dir: str,
-    col: str = "text",
-    available_now: bool = True,
-    processing_time: str | None = None,
-) -> StreamingQuery:
-    """Keep ``(file, letter, n, total, pct)`` over a stream of lines current in a stored table.
+    changes = table.changes(last_writer=True)
+    return None if changes is None else changes.groupBy(*by, "letter").agg(F.max("n").alias("n"))
 
-    No row is dropped for being late: counts have no event-time window. After
-    each batch only the files whose counts changed (update output mode) get
-    new rows.
-    """
-    counts = letter_rows(lines, col, by=["file"]).groupBy("file", "letter").agg(F.count(F.lit(1)).alias("n"))
-    table = SnapshotTable(lines.sparkSession, table_path)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id, merge_file_counts)
+def start_letter_shares(lines: DataFrame, table_path: str, checkpoint_dir: str, col: str = "text", **trigger) -> StreamingQuery:
+    """Keep letter counts over a stream of lines current in a stored table."""
+    counts = partial_letter_counts(lines, col).groupBy("letter").agg(F.sum("n").alias("n"))
+    return start_appending(counts, table_path, checkpoint_dir, "update", **trigger)
+
 
-    return _start(counts, "update", apply, checkpoint_dir, available_now, processing_time)
+def letter_shares(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """``(letter, n, total, pct)`` from the table of :func:`start_letter_shares`; None before its first batch."""
+    counts = current_counts(ChangeTable(spark, table_path), [])
+    return None if counts is None else with_percent(with_total(counts))
 
 
-def merge_dense_file_counts(old: DataFrame | None, changed: DataFrame) -> DataFrame:
-    """Stored dense per-file counts after replacing changed (file, letter) counts.
+def start_letter_counts_by_file(lines: DataFrame, table_path: str, checkpoint_dir: str, col: str = "text", **trigger) -> StreamingQuery:
+    """Keep letter counts per ``file`` over a stream of lines current in a stored table.
 
-    ``changed`` may hold '' marker rows of files whose lines have no letter;
-    every changed file gets its 26 rows and its total again.
+    No row is dropped for being late: counts have no event-time window. A batch
+    stores only the counts that it changed.
     """
-    changed = changed.select("file", "letter", "n")
-    if old is None:
-        merged = changed
-    else:
-        files = changed.select("file").distinct()
-        untouched = old.join(files, "file", "left_anti")
-        kept = old.join(files, "file", "left_semi").select("file", "letter", "n").join(changed, ["file", "letter"], "left_anti")
-        merged = kept.unionByName(changed)
-    dense = with_total(complete_alphabet(merged, by=["file"]), by=["file"])
-    if old is None:
-        return dense
-    return untouched.unionByName(dense.select(*old.columns))
+    counts = partial_letter_counts(lines, col, by=["file"]).groupBy("file", "letter").agg(F.sum("n").alias("n"))
+    return start_appending(counts, table_path, checkpoint_dir, "update", **trigger)
+
+
+def file_letter_shares(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """``(file, letter, n, total, pct)`` from the table of :func:`start_letter_counts_by_file`."""
+    counts = current_counts(ChangeTable(spark, table_path), ["file"])
+    return None if counts is None else with_percent(with_total(counts, by=["file"]))
 
 
 def start_distinct_line_counts(
-    lines: DataFrame,
-    table_path: str,
-    checkpoint_dir: str,
-    col: str = "text",
-    key=("file", "offset"),
-    available_now: bool = True,
-    processing_time: str | None = None,
+    lines: DataFrame, table_path: str, checkpoint_dir: str, col: str = "text", key=("file", "offset"), **trigger
 ) -> StreamingQuery:
-    """Keep ``(file, letter, n, total)``, 26 rows per file, over lines delivered in batches.
+    """Keep letter counts per ``file`` over lines delivered in batches, each line counted once.
 
     A line is identified by ``key``; one delivered again, in the same or any
     later batch, is not counted again. The keys seen are kept in the state
-    store (spread over its partitions by key hash), as exact de-duplication
-    needs.
+    store, on disk: one entry for every line.
     """
-    distinct = lines.dropDuplicates(list(key))
-    rows = letter_rows(distinct, col, by=["file"], keep_groups=True)
-    counts = rows.groupBy("file", "letter").agg(F.count(F.lit(1)).alias("n"))
-    table = SnapshotTable(lines.sparkSession, table_path)
+    spark = lines.sparkSession
+    counts = partial_letter_counts(lines.dropDuplicates(list(key)), col, by=["file"], keep_groups=True)
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return start_appending(counts.groupBy("file", "letter").agg(F.sum("n").alias("n")), table_path, checkpoint_dir, "update", **trigger)
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
+def distinct_line_counts(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """``(file, letter, n, total)``, 26 rows per file, from the table of :func:`start_distinct_line_counts`."""
+    counts = current_counts(ChangeTable(spark, table_path), ["file"])
+    return None if counts is None else with_total(complete_alphabet(counts, by=["file"]), by=["file"])
+
+
+def start_revised_lines(lines: DataFrame, table_path: str, checkpoint_dir: str, col: str = "text", **trigger) -> StreamingQuery:
+    """Keep the letter counts of every version of every line, of ``(file, line_no, version, text)`` read as a stream."""
+    counted = lines.select("file", "line_no", "version", letter_vector(col).alias("counts"))
+    return start_appending(counted, table_path, checkpoint_dir, **trigger)
+
+
+def latest_lines(changes: DataFrame) -> DataFrame:
+    """The highest version of each line; deliveries in any order and any number of times give the same rows."""
+    latest = changes.groupBy("file", "line_no").agg(F.max(F.struct("version", "counts")).alias("last"))
+    return latest.select("file", "line_no", "last.version", "last.counts")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id, merge_dense_file_counts)
 
-    return _start(counts, "update", apply, checkpoint_dir, available_now, processing_time)
+def revised_file_shares(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """``(file, letter, n, total, pct)``, 26 rows per file, over the current lines in the table of :func:`start_revised_lines`."""
+    changes = ChangeTable(spark, table_path).changes()
+    if changes is None:
+        return None
+    letters = latest_lines(changes).select("file", F.posexplode("counts").alias("at", "n"))
+    counts = letters.groupBy("file", "at").agg(F.sum("n").alias("n"))
+    return with_percent(with_total(counts.select("file", F.char(F.col("at") + ord("a")).alias("letter"), "n"), by=["file"]))

@@ -1,11 +1,10 @@
 """Upserts of delivered shard partials into a stored table keyed by shard and letter.
 
-For each shard the stored table holds exactly the rows of the highest attempt
-seen: a later attempt replaces all of the shard's earlier rows, also letters it
-did not send; a lower attempt arriving later replaces nothing; re-sent rows
-change nothing. The merge is a pure function of the old state and the batch,
-so the final state does not depend on how rows were split into batches, on
-their order or on repeats.
+For each shard the table's state is exactly the rows of the highest attempt
+delivered: a later attempt replaces all of the shard's earlier rows, also letters
+it did not send; a lower attempt arriving later replaces nothing; re-sent rows
+change nothing. So the state does not depend on how rows were split into batches,
+on their order or on repeats.
 """
 
 from __future__ import annotations
@@ -14,49 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from charstats.operators.partials import latest_partials
-from charstats.streaming.snapshots import SnapshotTable
+from charstats.streaming.changes import ChangeTable
+from charstats.streaming.running import start_appending
 
 PARTIAL_COLUMNS = ["shard", "attempt", "letter", "n", "total", "written"]
 
 
-def merge_partials_batch(old: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The stored partials after one batch: latest attempt per shard, each (shard, letter) once."""
-    batch = batch.select(*PARTIAL_COLUMNS)
-    combined = batch if old is None else old.select(*PARTIAL_COLUMNS).unionByName(batch)
-    return latest_partials(combined).select(*PARTIAL_COLUMNS)
+def upsert_partials(spark: SparkSession, table_path: str, batch: DataFrame) -> None:
+    """Apply one batch of partials to the stored table at ``table_path``; doing it again changes nothing."""
+    ChangeTable(spark, table_path).append(batch.select(*PARTIAL_COLUMNS))
 
 
-def upsert_partials(spark: SparkSession, table_path: str, batch: DataFrame, version: int | None = None) -> bool:
-    """Apply one batch of partials to the stored table at ``table_path``.
-
-    ``version`` identifies the batch (for example a delivery number); a batch
-    whose version is already in the table is skipped, which makes a rerun after
-    a stop safe. Without it the batch becomes the next version; applying the
-    same rows again then writes an identical state.
-    """
-    table = SnapshotTable(spark, table_path)
-    if version is None:
-        current = table.current_version()
-        version = 0 if current is None else current + 1
-    return table.merge(batch, version, merge_partials_batch)
-
-
-def start_partials_upsert(
-    partials: DataFrame,
-    table_path: str,
-    checkpoint_dir: str,
-    available_now: bool = True,
-    processing_time: str | None = None,
-) -> StreamingQuery:
+def start_partials_upsert(partials: DataFrame, table_path: str, checkpoint_dir: str, **trigger) -> StreamingQuery:
     """Upsert a stream of delivered partials into the stored table, one micro-batch at a time."""
-    table = SnapshotTable(partials.sparkSession, table_path)
+    return start_appending(partials.select(*PARTIAL_COLUMNS), table_path, checkpoint_dir, **trigger)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id, merge_partials_batch)
 
-    writer = partials.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time is not None:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+def stored_partials(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The table's current state: the latest attempt of each shard, each (shard, letter) once."""
+    changes = ChangeTable(spark, table_path).changes()
+    return None if changes is None else latest_partials(changes)

@@ -1,10 +1,9 @@
-"""The opt-in Arrow kernel gives the same counts as the built-in plan."""
+"""Counting the bytes of Arrow batches gives the same counts as counting characters in Spark."""
 
-import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from charstats import letter_counts, letter_frequency
+from charstats import letter_counts
 from charstats.operators.histograms import ascii_histogram, byte_histogram, utf8_byte_histogram
 
 POOL = "abcXYZ \t\r\x00éKİ\U0001f600ÿ_-1"
@@ -22,7 +21,7 @@ def test_arrow_letter_counts_equal_builtin(spark, rows):
     for dense in (False, True):
         for by in ([], ["g"]):
             a = as_dict(letter_counts(df, by=by, dense=dense, method="arrow"), [*by, "letter"])
-            b = as_dict(letter_counts(df, by=by, dense=dense), [*by, "letter"])
+            b = as_dict(letter_counts(df, by=by, dense=dense, method="builtin"), [*by, "letter"])
             assert a == b
 
 
@@ -30,13 +29,22 @@ def test_arrow_histograms_equal_builtin(spark):
     blobs = [("p1", bytearray(range(256))), ("p2", bytearray(b"")), ("p3", bytearray(b"\xff\xff\x00AaZz" * 1000)), ("p4", None)]
     df = spark.createDataFrame(blobs, "path string, content binary")
     for by in ([], ["path"]):
-        assert as_dict(byte_histogram(df, by=by, method="arrow"), [*by, "byte"]) == as_dict(byte_histogram(df, by=by), [*by, "byte"])
+        assert as_dict(byte_histogram(df, by=by, method="arrow"), [*by, "byte"]) == as_dict(byte_histogram(df, by=by, method="builtin"), [*by, "byte"])
     texts = spark.createDataFrame([("héllo \U0001f600",), (None,), ("",), ("\x00\t\x7f~",)], "text string")
-    assert as_dict(utf8_byte_histogram(texts, method="arrow"), ["byte"]) == as_dict(utf8_byte_histogram(texts), ["byte"])
-    assert as_dict(ascii_histogram(texts, method="arrow"), ["ch"]) == as_dict(ascii_histogram(texts), ["ch"])
+    assert as_dict(utf8_byte_histogram(texts, method="arrow"), ["byte"]) == as_dict(utf8_byte_histogram(texts, method="builtin"), ["byte"])
+    assert as_dict(ascii_histogram(texts, method="arrow"), ["ch"]) == as_dict(ascii_histogram(texts, method="builtin"), ["ch"])
 
 
-def test_arrow_rejects_unicode_fold(spark):
-    df = spark.createDataFrame([("a",)], "text string")
-    with pytest.raises(ValueError):
-        letter_frequency(df, fold="unicode", method="arrow")
+def test_unicode_fold_and_group_keys_of_any_type(spark):
+    rows = [(2**53 + 1, "K\u212a\u0130i\u00e9"), (None, "zz"), (2**53, ""), (2**53, None), (None, "Z1")]
+    df = spark.createDataFrame(rows, "g bigint, text string")
+    for fold in ("ascii", "unicode"):
+        for dense in (False, True):
+            a, b = (as_dict(letter_counts(df, by=["g"], fold=fold, dense=dense, method=m), ["g", "letter"]) for m in ("arrow", "builtin"))
+            assert a == b
+    assert as_dict(letter_counts(df, fold="unicode"), ["letter"]) == {("k",): 2, ("i",): 2, ("z",): 3}
+
+
+def test_values_longer_than_a_slice(spark):
+    df = spark.createDataFrame([("x", "ab" * 3_000_000), ("y", "b"), ("x", "c" * 5_000_000)], "g string, text string")
+    assert as_dict(letter_counts(df, by=["g"]), ["g", "letter"]) == {("x", "a"): 3_000_000, ("x", "b"): 3_000_000, ("x", "c"): 5_000_000, ("y", "b"): 1}

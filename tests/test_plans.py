@@ -1,4 +1,4 @@
-"""Physical plans: one pruned scan, partial aggregation, no Python on the default path."""
+"""Physical plans: one pruned scan, partial aggregation, no reshuffled text."""
 
 import os
 
@@ -18,8 +18,8 @@ def test_letter_shares_plan(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
     assert "ReadSchema: struct<text:string>" in plan
-    assert "partial_count" in plan
-    assert "Python" not in plan and "ArrowEval" not in plan
+    assert "MapInArrow" in plan and "partial_sum" in plan
+    assert "Exchange RoundRobin" not in plan
 
 
 def test_grouped_shares_shuffle_only_aggregated_rows(spark):
@@ -27,7 +27,7 @@ def test_grouped_shares_shuffle_only_aggregated_rows(spark):
     plan = plan_text(df)
     assert plan.count("FileScan parquet") == 1
     assert "ReadSchema: struct<file:string,text:string>" in plan
-    assert "partial_count" in plan
+    assert "partial_sum" in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
@@ -45,21 +45,12 @@ def test_filters_reach_the_scan(spark):
     from charstats.sources import read_table
 
     path = table_path(compare.data_dir("sf0.001"), "documents")
-    df = read_table(spark, path, ["lang", "text"], spread_out=False).where(F.col("lang") == "en")
+    df = read_table(spark, path, ["lang", "text"]).where(F.col("lang") == "en")
     plan = plan_text(df)
     assert "PushedFilters: [IsNotNull(lang), EqualTo(lang,en)]" in plan
     assert os.path.exists(path)
 
 
-def test_spread_only_inputs_with_few_splits(spark):
-    from charstats.sources import spread
-
-    few = spark.range(0, 1000, numPartitions=1)
-    many = spark.range(0, 1000, numPartitions=64)
-    assert spread(few).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert spread(many) is many
-
-
 @pytest.mark.parametrize(
     "module, name, schema",
     [

@@ -104,7 +104,7 @@ def test_side_outputs_over_saved_runs_match_python(spark, workdir, scale):
 
     tables = compare.data_dir(scale)
     rows = pq.read_table(table_path(tables, "saved_counts")).to_pylist()
-    saved = read_table(spark, table_path(tables, "saved_counts"), ["path", "line"], spread_out=False)
+    saved = read_table(spark, table_path(tables, "saved_counts"), ["path", "line"])
 
     quarantine = os.path.join(workdir, "quarantine")
     good = parse_saved_counts(saved, quarantine).collect()
@@ -125,3 +125,17 @@ def test_side_outputs_over_saved_runs_match_python(spark, workdir, scale):
     failed = {r["run"] for r in spark.read.parquet(failed_path).collect()}
     assert failed == {k for k, v in runs.items() if v["bad"] or not v["total_file"]}
     assert {r["run"] for r in shares.collect()} <= {k for k in runs if k not in failed}
+
+
+def test_a_sum_beyond_64_bits_fails_only_its_run(spark):
+    most = 2**63 - 1
+    rows = [
+        ("/r/a/out_temp/part-r-00000", f"0\t{most}"),
+        ("/r/a/out_temp/part-r-00000", f"0\t{most}"),
+        ("/r/a/counts/part-r-00000", "a\t1"),
+        ("/r/b/out_temp/part-r-00000", "0\t4"),
+        ("/r/b/counts/part-r-00000", "a\t1"),
+    ]
+    shares, failed = stored_total_shares(spark.createDataFrame(rows, "path string, line string"))
+    assert [(r["run"], r["pct"]) for r in shares.collect()] == [("/r/b", 25.0)]
+    assert [tuple(r) for r in failed.collect()] == [("/r/a", "sum beyond 64 bits")]

@@ -7,12 +7,21 @@ from pyspark.sql import functions as F
 
 from charstats import letter_frequency
 from charstats.streaming import (
-    SnapshotTable,
+    ChangeTable,
+    distinct_line_counts,
+    file_letter_shares,
+    letter_shares,
     read_line_stream,
+    revised_file_shares,
     start_distinct_line_counts,
     start_letter_counts_by_file,
     start_letter_shares,
+    start_partials_upsert,
+    start_revised_lines,
+    stored_partials,
+    upsert_partials,
 )
+from charstats.streaming.running import latest_lines
 
 LINES_SCHEMA = "file string, offset bigint, text string"
 
@@ -58,7 +67,7 @@ def test_running_shares_across_restart(spark, workdir, restart):
         deliver(spark, source, 1)
         deliver(spark, source, 2)
         run(start_letter_shares, spark, source, table, ckpt)
-    got = SnapshotTable(spark, table).read()
+    got = letter_shares(spark, table)
     cols = ["letter", "n", "total", "pct"]
     assert rows_of(got, cols) == rows_of(letter_frequency(all_rows(spark, 3)), cols)
 
@@ -72,7 +81,7 @@ def test_file_shares_across_restart(spark, workdir):
     run(start_letter_counts_by_file, spark, source, table, ckpt)
     cols = ["file", "letter", "n", "total", "pct"]
     expected = letter_frequency(all_rows(spark, 3), by=["file"])
-    assert rows_of(SnapshotTable(spark, table).read(), cols) == rows_of(expected, cols)
+    assert rows_of(file_letter_shares(spark, table), cols) == rows_of(expected, cols)
 
 
 def test_distinct_line_counts_ignore_redelivery(spark, workdir):
@@ -82,53 +91,90 @@ def test_distinct_line_counts_ignore_redelivery(spark, workdir):
     run(start_distinct_line_counts, spark, source, table, ckpt)
     distinct = all_rows(spark, 3).dropDuplicates(["file", "offset"])
     expected = letter_frequency(distinct, by=["file"], dense=True).select("file", "letter", "n", "total")
-    got = SnapshotTable(spark, table).read()
+    got = distinct_line_counts(spark, table)
     cols = ["file", "letter", "n", "total"]
     assert rows_of(got, cols) == rows_of(expected, cols)
     assert got.where(F.col("file") == "f4").count() == 26
-    # Replaying: a second run over the same input changes nothing.
-    version = SnapshotTable(spark, table).current_version()
+    # A second run over the same input finds nothing new.
+    commits = ChangeTable(spark, table).commits()
     run(start_distinct_line_counts, spark, source, table, ckpt)
-    assert SnapshotTable(spark, table).current_version() == version
-
-
-def test_snapshot_ignores_interrupted_writes(spark, workdir):
-    table = SnapshotTable(spark, os.path.join(workdir, "t"))
-    assert table.read() is None
-    assert table.commit(spark.range(3), 0)
-    os.makedirs(os.path.join(workdir, "t", "v000000000001-deadbeef"))
-    assert table.current_version() == 0
-    assert not table.commit(spark.range(5), 0)
-    assert table.read().count() == 3
-
-
-def test_line_stream_reads_one_table_file(spark, workdir):
-    spark.createDataFrame(BATCHES[0], LINES_SCHEMA).coalesce(1).write.parquet(os.path.join(workdir, "x"))
-    stream = read_line_stream(spark, os.path.join(workdir, "x"), file_glob="*.parquet")
-    assert stream.isStreaming
-
-
-def test_file_count_merges_replace_only_changed_files(spark):
-    from charstats.streaming import merge_dense_file_counts, merge_file_counts
-
-    old = spark.createDataFrame(
-        [("f1", "a", 2, 3, 200 / 3), ("f1", "b", 1, 3, 100 / 3), ("f2", "c", 5, 5, 100.0)],
-        "file string, letter string, n bigint, total bigint, pct double",
-    )
-    changed = spark.createDataFrame([("f1", "b", 4), ("f3", "z", 1)], "file string, letter string, n bigint")
-    got = {(r["file"], r["letter"]): (r["n"], r["total"]) for r in merge_file_counts(old, changed).collect()}
-    assert got == {("f1", "a"): (2, 6), ("f1", "b"): (4, 6), ("f2", "c"): (5, 5), ("f3", "z"): (1, 1)}
-
-    dense_old = spark.createDataFrame(
-        [("f1", c, 1 if c == "a" else 0, 1) for c in "abcdefghijklmnopqrstuvwxyz"], "file string, letter string, n bigint, total bigint"
-    )
-    dense_changed = spark.createDataFrame([("f1", "q", 2), ("f9", "", 3)], "file string, letter string, n bigint")
-    merged = merge_dense_file_counts(dense_old, dense_changed).collect()
-    by_file = {}
-    for r in merged:
-        by_file.setdefault(r["file"], {})[r["letter"]] = (r["n"], r["total"])
-    assert len(by_file["f1"]) == 26 and by_file["f1"]["a"] == (1, 3) and by_file["f1"]["q"] == (2, 3)
-    assert len(by_file["f9"]) == 26 and all(v == (0, 0) for v in by_file["f9"].values())
+    assert ChangeTable(spark, table).commits() == commits
+
+
+def test_a_batch_stores_only_what_it_changed(spark, workdir):
+    source, table, ckpt = (os.path.join(workdir, x) for x in ("in", "table", "ckpt"))
+    for i in range(3):
+        deliver(spark, source, i)
+        run(start_letter_counts_by_file, spark, source, table, ckpt)
+    written = [{r["file"] for r in spark.read.parquet(os.path.join(table, c.name)).collect()} for c in ChangeTable(spark, table).commits()]
+    assert written == [{"f1"}, {"f1", "f3"}, {"f1", "f3"}]
+
+
+def test_a_new_checkpoint_counts_again_from_nothing(spark, workdir):
+    source, table = os.path.join(workdir, "in"), os.path.join(workdir, "table")
+    deliver(spark, source, 0)
+    for i in range(2):
+        run(start_letter_shares, spark, source, table, os.path.join(workdir, f"ckpt-{i}"))
+    assert rows_of(letter_shares(spark, table), ["letter", "n"]) == rows_of(letter_frequency(all_rows(spark, 1)), ["letter", "n"])
+
+
+PARTIALS_SCHEMA = "shard bigint, attempt int, letter string, n bigint, total bigint, written timestamp"
+
+
+def partial(spark, shard, attempt=0, n=1):
+    return spark.createDataFrame([(shard, attempt, "a", n, n, None)], PARTIALS_SCHEMA)
+
+
+def test_upserts_of_several_writers_lose_nothing(spark, workdir):
+    source, table = os.path.join(workdir, "in"), os.path.join(workdir, "table")
+    upsert_partials(spark, table, partial(spark, 1))
+    upsert_partials(spark, table, partial(spark, 2, attempt=1, n=5))
+    partial(spark, 3).union(partial(spark, 2)).write.parquet(source)
+    for i in range(2):
+        stream = read_line_stream(spark, source)
+        start_partials_upsert(stream, table, os.path.join(workdir, f"ckpt-{i}")).awaitTermination()
+        assert rows_of(stored_partials(spark, table), ["shard", "attempt", "n"]) == [(1, 0, 1), (2, 1, 5), (3, 0, 1)]
+
+
+def test_change_table_skips_repeats_and_interrupted_writes_and_compacts(spark, workdir):
+    table = ChangeTable(spark, os.path.join(workdir, "t"))
+    assert table.changes() is None
+    assert table.append(spark.range(3), "one", 0)
+    os.makedirs(os.path.join(workdir, "t", "v000000000001-0123456789abcdef-1-changes-0123456789ab"))
+    assert not table.append(spark.range(5), "one", 0)
+    assert table.append(spark.range(5), "two", 0)
+    assert table.changes().count() == 8
+    table.compact(lambda rows: rows.distinct())
+    assert table.changes().count() == 5
+    assert table.append(spark.range(7, 9), "two", 1) and not table.append(spark.range(7, 9), "two", 0)
+    assert table.changes().count() == 7
+
+
+# Made-up edits of lines; an older version can arrive after a newer one.
+EDITS = [("f", 1, 0, "Aa"), ("f", 1, 2, "b"), ("f", 1, 1, "ccc"), ("f", 2, 0, "zz"), ("f", 2, 1, None), ("f", 3, 0, "bz"), ("g", 1, 0, "1"), ("f", 3, 0, "bz")]
+
+
+@pytest.mark.parametrize("turn", [0, 3, 5])
+def test_revised_lines_count_as_last_edited_in_any_order(spark, workdir, turn):
+    source, table, ckpt = (os.path.join(workdir, x) for x in ("in", "table", "ckpt"))
+    edits = EDITS[turn:] + EDITS[:turn]
+    for i, part in enumerate((edits[:4], edits[4:])):
+        spark.createDataFrame(part, "file string, line_no long, version long, text string").write.parquet(os.path.join(source, str(i)))
+        start_revised_lines(read_line_stream(spark, source, recursive=True), table, ckpt).awaitTermination()
+    ChangeTable(spark, table).compact(latest_lines)
+    rows = revised_file_shares(spark, table).collect()
+    assert len(rows) == 52
+    assert {(r.file, r.letter): (r.n, r.total, r.pct) for r in rows if r.n} == {("f", "b"): (2, 3, 2 / 3 * 100), ("f", "z"): (1, 3, 1 / 3 * 100)}
+
+
+def test_a_table_can_be_one_file_or_a_folder_of_files(spark, workdir):
+    folder = os.path.join(workdir, "lines.parquet")
+    all_rows(spark, 2).repartition(3).write.parquet(folder)
+    single = next(os.path.join(folder, name) for name in sorted(os.listdir(folder)) if name.startswith("part-"))
+    for path in (folder, single):
+        table = os.path.join(workdir, "table" + str(len(path)))
+        start_letter_shares(read_line_stream(spark, path), table, table + "-ckpt").awaitTermination()
+        assert rows_of(letter_shares(spark, table), ["letter", "n"]) == rows_of(letter_frequency(spark.read.parquet(path)), ["letter", "n"])
 
 
 def test_line_stream_may_start_on_an_empty_folder(spark, workdir):
