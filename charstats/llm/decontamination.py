@@ -100,11 +100,13 @@ def leaked_items(
     found = texts.join(by_doc.withColumnRenamed("doc_id", "hit"), F.col("doc_id").eqNullSafe(F.col("hit")))
     windows = found.select("doc_id", word_grams("text", shingle).alias("grams"), "windows").select("doc_id", "grams", F.explode("windows").alias("w"))
     windows = windows.select("doc_id", "w.first_word", F.slice("grams", F.col("w.first_word") + 1, F.col("w.n_grams")).alias("grams")).where("size(grams) > 0")
-    windows = windows.withColumn("print", fingerprint("grams"))
+    windows = stored(windows.withColumn("print", fingerprint("grams")), "windows")
 
-    marked = windows.select("*", F.explode(_blocks("print")).alias("block")).select("*", "block.*").drop("block")
-    pairs = marked.join(_index(items, radius), ["slot", "bits"]).where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
-    pairs = pairs.select("doc_id", "first_word", "grams", "item_id").distinct().join(items.drop("item_print"), "item_id")
+    # Copies of an item have one fingerprint, however many documents hold them.
+    prints = windows.select("print").distinct().select("print", F.inline(_blocks("print")))
+    near = prints.join(_index(items, radius), ["slot", "bits"]).where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
+    near = stored(near.select("print", "item_id").distinct().join(items.drop("item_print"), "item_id"), "near-items")
+    pairs = windows.join(near, "print")
     shared = shared_weight("item_grams", "grams")
     scored = pairs.withColumn("shared", shared).withColumn("similarity", F.col("shared") / (F.size("grams") + F.size("item_grams") - F.col("shared")))
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("before"), (F.size("grams") + shingle - 1).alias("n_words")))

@@ -50,15 +50,15 @@ def gram_counts(text: str, longest: int = 3) -> tuple[np.ndarray, np.ndarray]:
 
     Words are runs of letters; an n-gram may begin or end with one word boundary.
     """
-    parts = []
+    parts, boundary = [], np.uint64(_BOUNDARY)
     for start in range(0, len(text), _SLICE):
         # Slices overlap by what an n-gram needs of its neighbours.
         piece = text[max(start - longest + 1, 0) : start + _SLICE]
         letters = _folded()[np.frombuffer(piece.encode("utf-32-le", "replace"), np.uint32)]
-        letters = np.concatenate(([np.uint64(_BOUNDARY)], letters, [np.uint64(_BOUNDARY)]))
+        letters = np.concatenate(([boundary] if not start else [], letters, [boundary] if start + _SLICE >= len(text) else [])).astype(np.uint64)
         keep = letters != _BOUNDARY
         keep[1:] |= letters[:-1] != _BOUNDARY
-        letters = letters[keep] if keep[0] else np.concatenate(([np.uint64(_BOUNDARY)], letters[keep]))
+        letters = letters[keep] if keep[0] else np.concatenate(([boundary], letters[keep]))
         grams, found = letters, [letters[letters != _BOUNDARY]]
         for n in range(1, longest):
             grams = grams[:-1] | letters[n:] << np.uint64(_CHAR_BITS * n)

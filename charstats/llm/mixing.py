@@ -30,8 +30,8 @@ def _weight(level: str, weights: Mapping[str, float] | None) -> Column:
     return F.coalesce(known[F.col(level)], F.lit(float(min(weights.values()))))
 
 
-def share_budget(nodes: DataFrame, parents: DataFrame, parent: Sequence[str], level: str, weight: Column) -> DataFrame:
-    """Split each parent's ``budget`` among its ``nodes`` by weight, none above its ``capacity``.
+def share_budget(nodes: DataFrame, parent: Sequence[str], level: str, weight: Column) -> DataFrame:
+    """Split the ``budget`` that siblings have in common among them by weight, none above its ``capacity``.
 
     What a full node leaves over goes to its siblings by their weights. Nodes
     fill up in order of capacity per weight: a node is full exactly if the
@@ -45,7 +45,6 @@ def share_budget(nodes: DataFrame, parents: DataFrame, parent: Sequence[str], le
     rated = (
         nodes.withColumn("weight", weight)
         .where("weight > 0 and capacity > 0")
-        .join(parents, list(parent))
         .withColumn("rate", left / weight_left)
         .withColumn("full", F.col("capacity") <= F.col("weight") * F.col("rate"))
         # Those that stay below capacity all get the rate that the first of them meets.
@@ -63,13 +62,17 @@ def leaf_budgets(
     max_epochs: int = 1,
 ) -> DataFrame:
     """``(levels..., tokens, budget)`` of the leaves ``(levels..., tokens)`` that get a budget."""
-    nodes = leaves.select(F.lit(0).alias("root"), *levels, (F.col("tokens") * F.lit(max_epochs)).alias("capacity"))
-    budgets = leaves.agg(F.lit(0).alias("root"), F.floor(F.sum("tokens") * F.lit(budget_share)).cast("long").alias("budget"))
+    budgets = None
     for depth, level in enumerate(levels):
-        parent = ["root", *levels[:depth]]
-        below = nodes.groupBy(*parent, level).agg(F.sum("capacity").alias("capacity"))
-        budgets = share_budget(below, budgets, parent, level, _weight(level, weights.get(level)))
-    return leaves.join(budgets.drop("root"), list(levels))
+        parent = list(levels[:depth])
+        nodes = leaves.groupBy(*parent, level).agg(F.sum("tokens").alias("tokens")).withColumn("capacity", F.col("tokens") * F.lit(max_epochs))
+        if budgets is None:
+            total = F.sum("tokens").over(Window.partitionBy())
+            nodes = nodes.withColumn("budget", F.floor(total * F.lit(budget_share)).cast("long"))
+        else:
+            nodes = nodes.join(budgets, parent)
+        budgets = share_budget(nodes, parent, level, _weight(level, weights.get(level)))
+    return leaves.join(budgets, list(levels))
 
 
 def mix(

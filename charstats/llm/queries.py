@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from charstats.llm import decontamination, language, mixing, repeats, simhash, training_order
-from charstats.plans.tables import DOCUMENTS, table_path
+from charstats.llm import boilerplate, decontamination, language, mixing, repeats, simhash, training_order, urls
+from charstats.plans.tables import DOCUMENTS, PAGES, table_path
 from charstats.plans.workspace import scratch_path
 
 BENCHMARK = "benchmark"
 
 LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
 LONG_DOCUMENT_WORDS = 1000
+ADDRESS_RULES = [
+    urls.ListedRule("allow", "org", "/"),
+    urls.ListedRule("block", "example.org", "/es/"),
+    urls.ListedRule("block", "example.org", "/en/1"),
+    urls.ListedRule("allow", "com", "/fr/"),
+    urls.ListedRule("block", "com", "/de/"),
+]
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -65,3 +72,15 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def documents_in_training_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents written as token sequences in training order; a row for each sequence."""
     return training_order.write_training_order(_table(spark, tables_dir, DOCUMENTS), scratch_path(spark, "training-order"))
+
+
+def pages_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visible text of every page without the lines that its site repeats."""
+    pages = boilerplate.without_boilerplate(boilerplate.page_text(_table(spark, tables_dir, PAGES)))
+    return pages.select("page_id", "host", "n_dropped", F.array_join("lines", "\n").alias("text"))
+
+
+def judged_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to keep each page, judged by its address alone."""
+    pages = _table(spark, tables_dir, PAGES).select("page_id", "url")
+    return urls.judged(pages, ADDRESS_RULES).select("page_id", "host", "path", "rule", "verdict")

@@ -9,6 +9,13 @@ from contextlib import contextmanager
 from pyarrow import NativeFile, fs
 
 
+def _located(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path and the path in it; ``file:/a b`` is a plain path with its scheme, as Spark writes it."""
+    if uri.startswith("file:/"):
+        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(uri)
+
+
 @contextmanager
 def whole_file(uri: str) -> Iterator[NativeFile]:
     """A stream whose content appears at ``uri`` once complete.
@@ -16,7 +23,7 @@ def whole_file(uri: str) -> Iterator[NativeFile]:
     A task that is lost leaves no part of the file under its name, and one
     that runs twice writes the same file again.
     """
-    store, path = fs.FileSystem.from_uri(uri)
+    store, path = _located(uri)
     store.create_dir(path.rpartition("/")[0], recursive=True)
     unfinished = f"{path}.{uuid.uuid4().hex}.unfinished"
     with store.open_output_stream(unfinished, compression=None) as out:
@@ -26,5 +33,13 @@ def whole_file(uri: str) -> Iterator[NativeFile]:
 
 def open_file(uri: str) -> NativeFile:
     """The file at ``uri``, open for reading from any position."""
-    store, path = fs.FileSystem.from_uri(uri)
+    store, path = _located(uri)
     return store.open_input_file(path)
+
+
+def files_in(folder: str) -> list[tuple[str, int]]:
+    """Path and size of the complete files of a folder, in the order of their names."""
+    store, path = _located(folder)
+    found = sorted((f.path, f.size) for f in store.get_file_info(fs.FileSelector(path)) if f.is_file and not f.path.endswith(".unfinished"))
+    scheme = folder.partition("://")[0] + "://" + folder.partition("://")[2].partition("/")[0] if "://" in folder and not folder.startswith("file:") else ""
+    return [(scheme + path, size) for path, size in found]

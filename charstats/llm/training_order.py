@@ -1,10 +1,11 @@
 """Token sequences stored in the order in which training reads them.
 
 Documents are tokenized and packed into sequences of equal length. A keyed
-permutation gives every sequence its slot in one global order, without sorting
-or a table of slots. Slots are cut into ranges, and one task writes each range
-as a file of fixed stride, so training reads files from front to back and can
-resume at any slot by a seek.
+permutation of all numbers that a sequence can have gives each its place in one
+global order, so the tokens are shuffled once and never counted beforehand. The
+order is cut into ranges, and one task writes each range as a file of fixed
+stride; slots number the sequences through all files. Training reads the files
+from front to back and can resume at any slot by a seek.
 """
 
 from __future__ import annotations
@@ -23,13 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.window import Window
 
-from charstats.llm.shared_files import open_file, whole_file
+from charstats.llm.shared_files import files_in, open_file, whole_file
 from charstats.llm.stored import stored
 
 TOKEN = np.dtype("<u2")
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ROUNDS = 4
 _BATCH = 2048
+#: More sequences than any input split can hold.
+_PER_SPLIT = 1 << 32
 
 
 def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -127,31 +130,25 @@ def packed_sequences(docs: DataFrame, vocabulary: str, length: int, doc_id: str
     return rows.mapInArrow(lambda batches: _packed(batches, ranks.value, length), "part long, at long, n_tokens long, doc_ids array<long>, tokens binary")
 
 
-def _write_ranges(batches: Iterator[pa.RecordBatch], folder: str, per_file: int) -> Iterator[pa.RecordBatch]:
-    """Write the one range of slots that a task holds, in order, and pass on where each sequence lies."""
-    first = next((b for b in batches if b.num_rows), None)
-    if first is None:
+def _write_range(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Write the one range of the order that a task holds, and pass on where each sequence lies."""
+    batches = (b for b in batches if b.num_rows)
+    batch = next(batches, None)
+    if batch is None:
         return
-    shard = first["slot"][0].as_py() // per_file
-    name = f"sequences-{shard:08d}.bin"
+    number, written = TaskContext.get().partitionId(), 0
+    with whole_file(f"{folder}/{_file_name(number)}") as out:
+        while batch is not None:
+            for tokens in batch["tokens"]:
+                out.write(tokens.as_buffer())
+            at = np.arange(written, written + batch.num_rows)
+            yield pa.record_batch([pa.array(np.full(len(at), number)), pa.array(at), batch["n_tokens"], batch["doc_ids"]], names=["number", "at", "n_tokens", "doc_ids"])
+            written += batch.num_rows
+            batch = next(batches, None)
 
-    def rest() -> Iterator[pa.RecordBatch]:
-        yield first
-        yield from batches
 
-    written = 0
-    with whole_file(f"{folder}/{name}") as out:
-        for batch in rest():
-            sizes = []
-            for tokens in batch["tokens"]:
-                data = tokens.as_buffer()
-                out.write(data)
-                sizes.append(written)
-                written += data.size
-            yield pa.record_batch(
-                [batch["slot"], pa.array([name] * batch.num_rows), pa.array(sizes, pa.int64()), batch["n_tokens"], batch["doc_ids"]],
-                names=["slot", "file", "offset", "n_tokens", "doc_ids"],
-            )
+def _file_name(number: int) -> str:
+    return f"sequences-{number:08d}.bin"
 
 
 def write_training_order(
@@ -159,7 +156,7 @@ def write_training_order(
     folder: str,
     vocabulary: str | None = None,
     length: int = 2048,
-    per_file: int = 8192,
+    files: int | None = None,
     key: int = 0,
     doc_id: str = "doc_id",
     text: str = "text",
@@ -168,36 +165,41 @@ def write_training_order(
 
     The result has a row per sequence: ``slot`` (0, 1, 2, ... in reading
     order), ``file``, ``offset`` in bytes, ``n_tokens`` and the ``doc_ids`` of the
-    documents it holds parts of. Each file has ``per_file`` sequences of
-    ``length`` little-endian 16-bit ids, the last one fewer. ``vocabulary``
-    defaults to a file of the folder that TOKENIZER_DIR names. ``folder`` must be
-    on a file system that every task can open. No text, no file.
+    documents it holds parts of. A sequence has ``length`` little-endian 16-bit
+    ids. There are about as many ``files`` as asked for, by default as many as
+    the input has splits, of about equal size. ``vocabulary`` defaults to a file
+    of the folder that TOKENIZER_DIR names. ``folder`` must be on a file system
+    that every task can open. No text, no file.
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    sequences = stored(packed_sequences(docs, vocabulary, length, doc_id, text), "sequences")
-    splits = stored(sequences.groupBy("part").agg(F.count("*").alias("n")), "splits")
-    size = splits.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    starts = splits.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("start"))
+    sequences = packed_sequences(docs, vocabulary, length, doc_id, text)
+    splits = max(sequences.rdd.getNumPartitions(), 1)
+    files = files or splits
+    size = splits * _PER_SPLIT
 
     @arrow_udf("long")
-    def slot(index: pa.Array) -> pa.Array:
+    def place(index: pa.Array) -> pa.Array:
         return pa.array(permuted(index.to_numpy(), size, key))
 
-    placed = sequences.join(starts, "part").select(slot(F.col("start") + F.col("at")).alias("slot"), "n_tokens", "doc_ids", "tokens")
-    files = max(-(-size // per_file), 1)
-    ranges = placed.repartitionById(files, F.expr(f"cast(slot div {per_file} as int)")).sortWithinPartitions("slot")
-    schema = "slot long, file string, offset long, n_tokens long, doc_ids array<long>"
-    return stored(ranges.mapInArrow(lambda batches: _write_ranges(batches, folder, per_file), schema), "slots")
+    placed = sequences.select(place(F.col("part") * _PER_SPLIT + F.col("at")).alias("place"), "n_tokens", "doc_ids", "tokens")
+    ranges = placed.repartitionById(files, F.expr(f"cast(place div {-(-size // files)} as int)")).sortWithinPartitions("place")
+    written = stored(ranges.mapInArrow(lambda batches: _write_range(batches, folder), "number long, at long, n_tokens long, doc_ids array<long>"), "slots")
+    # A row for each file.
+    counts = written.groupBy("number").agg(F.count("*").alias("n"))
+    starts = counts.select("number", (F.sum("n").over(Window.orderBy("number")) - F.col("n")).alias("start"))
+    name = F.format_string("sequences-%08d.bin", "number")
+    return written.join(starts, "number").select(
+        (F.col("start") + F.col("at")).alias("slot"), name.alias("file"), (F.col("at") * (length * TOKEN.itemsize)).alias("offset"), "n_tokens", "doc_ids"
+    )
 
 
-def read_sequences(folder: str, start: int, stop: int, length: int = 2048, per_file: int = 8192) -> Iterator[np.ndarray]:
-    """The tokens of the sequences in slots ``start`` to ``stop - 1``, read front to back."""
+def read_sequences(folder: str, start: int = 0, length: int = 2048) -> Iterator[np.ndarray]:
+    """The tokens of all sequences from slot ``start`` on, read front to back."""
     stride = length * TOKEN.itemsize
-    while start < stop:
-        shard, first = divmod(start, per_file)
-        last = min(per_file, first + stop - start)
-        with open_file(f"{folder}/sequences-{shard:08d}.bin") as file:
-            file.seek(first * stride)
-            for _ in range(first, last):
-                yield np.frombuffer(file.read(stride), TOKEN)
-        start += last - first
+    for path, size in files_in(folder):
+        if start * stride < size:
+            with open_file(path) as file:
+                file.seek(start * stride)
+                while tokens := file.read(stride):
+                    yield np.frombuffer(tokens, TOKEN)
+        start = max(start - size // stride, 0)

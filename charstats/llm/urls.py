@@ -50,16 +50,14 @@ def listed_verdict(host: str, path: str, rules: Sequence[ListedRule]) -> Column:
     return F.coalesce(*covering, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def address_parts(host: str, path: str) -> Column:
-    """The distinct parts of an address: each domain it lies in, its host's words and its folders.
+def address_parts(host: Column | str, path: Column | str) -> Column:
+    """The distinct parts of an address: its host's words and its folders.
 
     Digits are left out of folders, so that numbered pages share a part.
     """
-    labels = F.split(host, r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.concat(F.lit("site:"), F.array_join(F.slice(labels, i, F.size(labels)), ".")))
     words = F.transform(F.split(host, r"[.\-]"), lambda word: F.concat(F.lit("word:"), word))
     folders = F.transform(F.split(F.regexp_replace(path, r"\d+", ""), "/"), lambda folder: F.concat(F.lit("folder:"), folder))
-    return F.array_distinct(F.filter(F.concat(domains, words, folders), lambda part: ~F.endswith(part, F.lit(":"))))
+    return F.array_distinct(F.filter(F.concat(words, folders), lambda part: ~F.endswith(part, F.lit(":"))))
 
 
 def mined_rules(labelled: DataFrame, support: float = 0.01, confidence: float = 0.9) -> DataFrame:
@@ -90,23 +88,18 @@ def judged(
     the verdict that sorts last), or ``default`` if none fits. An address without
     ``://``, or a NULL one, has an empty host and path.
     """
-    parsed = pages.select(F.col(url).alias("url"), url_host(url).alias("host"), url_path(url).alias("path"))
-    places = parsed.select("host", "path", F.when(F.col("host") != "", listed_verdict("host", "path", rules)).alias("listed"))
-    # Pages of one host and folder differ in numbers only, and are judged once.
-    known = places.select(address_parts("host", "path").alias("parts"), "listed.rule", "listed.verdict")
-    known = stored(known.groupBy("parts", "rule", "verdict").agg(F.count("*").alias("n")), "addresses")
-    labelled = known.where("verdict is not null").select("parts", "verdict", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))))
-    mined = stored(mined_rules(labelled.select("parts", "verdict"), support, confidence), "mined-rules")
+    located = pages.withColumns({"host": url_host(url), "path": url_path(url)}).withColumn("_listed", listed_verdict("host", "path", rules))
+    known = located.select(address_parts("host", "path").alias("parts"), "_listed.verdict")
+    mined = stored(mined_rules(known.where("verdict is not null"), support, confidence), "mined-rules")
 
     # An inverted index from parts to rules: a rule fits if all its parts are found.
     index = mined.select("id", "verdict", "confidence", F.size("parts").alias("size"), F.explode("parts").alias("part"))
+    # Pages of one site and folder differ in numbers only, and are judged once.
     open_parts = known.where("verdict is null").select("parts").distinct().select("parts", F.explode("parts").alias("part"))
     fitting = open_parts.join(index, "part").groupBy("parts", "id", "verdict", "confidence", "size").agg(F.count("*").alias("found")).where("found = size")
     best = fitting.groupBy("parts").agg(F.max(F.struct("confidence", "size", "verdict")).alias("best")).select("parts", F.col("best.verdict").alias("mined"))
 
-    host, path = url_host(url), url_path(url)
-    located = pages.withColumns({"host": host, "path": path})
-    listed = located.withColumn("_listed", F.when(F.col("host") != "", listed_verdict("host", "path", rules)))
-    matched = listed.withColumn("_parts", F.when(F.col("_listed").isNull(), address_parts("host", "path"))).join(stored(best.withColumnRenamed("parts", "_parts"), "mined-verdicts"), "_parts", "left")
+    located = located.withColumn("_parts", F.when(F.col("_listed").isNull(), address_parts("host", "path")))
+    matched = located.join(stored(best.withColumnRenamed("parts", "_parts"), "mined-verdicts"), "_parts", "left")
     verdict = F.coalesce("_listed.verdict", "mined", F.lit(default))
     return matched.select(*[F.col(c) for c in pages.columns if c not in ("host", "path", "rule", "verdict")], "host", "path", F.col("_listed.rule").alias("rule"), verdict.alias("verdict"))

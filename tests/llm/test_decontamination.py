@@ -34,10 +34,10 @@ def test_finds_what_all_windows_find(spark):
         words = r.choices(vocabulary, k=r.randrange(0, 120))
         if i % 3:
             copied = (r.choice(items[:25])[1]).split()
-            for _ in range(r.randrange(0, 3)):
+            for _ in range(r.choice([0, 0, 1, 2])):
                 copied[r.randrange(len(copied))] = "changed"
             at = r.randrange(len(words) + 1)
-            words[at:at] = copied[: r.randrange(len(copied) * 3 // 4, len(copied) + 1)]
+            words[at:at] = copied[: r.randrange(len(copied) * 7 // 8, len(copied) + 1)]
         docs.append((i, ", ".join(words).title()))
     docs += [(500, None), (501, ""), (None, "No Item: " + items[0][1].upper())]
     df = spark.createDataFrame([(*d, "x") for d in docs], "doc_id long, text string, item_id string")

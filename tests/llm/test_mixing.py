@@ -56,9 +56,9 @@ def test_mix_reads_whole_epochs_and_a_prefix(spark):
     for (source, doc_id), n in taken.items():
         assert 1 <= n <= 2 and size[doc_id]
         by_source[source] += n * size[doc_id]
-    small = sum(size[r[0]] for r in rows if r[2] == "small")
-    assert by_source["small"] == 2 * small and by_source[None] == 4
-    assert 0 <= total - sum(by_source.values()) < 7
+    # The branch without a source uses up its two epochs and leaves the rest to the others.
+    assert by_source[None] == 4
+    assert all(0 <= (total - 4) / 2 - by_source[s] < 8 for s in ("small", "big"))
     again = Counter((r.source, r.doc_id) for r in mix(docs.repartition(5), {"source": F.col("source")}, {}, max_epochs=2).collect())
     assert again == taken
     assert mix(docs, {"source": F.col("source")}, {}, seed=1, max_epochs=2).count() and mix(docs.limit(0), {"source": F.col("source")}, {}).count() == 0

@@ -18,11 +18,16 @@ def test_round_trip_in_training_order(spark, workdir):
     rows = [(i, f"Document {i} says: " + "héllo wörld " * (i * 7 % 90), "x") for i in range(60)] + [(60, None, "x"), (61, "", "x"), (5, "again", "x"), (None, "no id", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, tokens string").repartition(3, "doc_id")
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    slots = write_training_order(docs, workdir + "/out", length=64, per_file=10).orderBy("slot").collect()
+    slots = write_training_order(docs, workdir + "/out", length=64, files=5).orderBy("slot").collect()
     assert [s.slot for s in slots] == list(range(len(slots)))
-    assert [(s.file, s.offset) for s in slots] == [(f"sequences-{i // 10:08d}.bin", i % 10 * 128) for i in range(len(slots))]
-    stored = list(read_sequences(workdir + "/out", 0, len(slots), length=64, per_file=10))
-    assert all((a == b).all() for a, b in zip(stored[17:31], read_sequences(workdir + "/out", 17, 31, length=64, per_file=10)))
+    assert [(s.file, s.offset) for s in slots] == sorted((s.file, s.offset) for s in slots) and len({s.file for s in slots}) == 5
+    stored = list(read_sequences(workdir + "/out", length=64))
+    for start in (1, 70, len(slots) - 1, len(slots)):
+        rest = list(read_sequences("file:" + workdir + "/out", start, length=64))
+        assert len(rest) == len(slots) - start and all((a == b).all() for a, b in zip(stored[start:], rest))
+    for s in slots[::17]:
+        with open(f"{workdir}/out/{s.file}", "rb") as file:
+            assert file.read()[s.offset : s.offset + 128] == stored[s.slot].tobytes()
 
     encoding = _encoding(open(vocabulary, "rb").read())
     packed = packed_sequences(docs, vocabulary, 64).collect()
