@@ -59,7 +59,7 @@ def letter_shares_by_source_file_month(spark: SparkSession, tables_dir: str) ->
     return letter_frequency(monthly, "text", by=["file", "month"])
 
 
-def letter_shares_from_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def letter_shares_arrow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The letter shares of all lines, folded from one histogram of their UTF-8 bytes."""
     histogram = hist_ops.utf8_byte_histogram(lines_table(spark, tables_dir, ["text"]), "text")
     return with_percent(with_total(hist_ops.fold_histogram(histogram)))

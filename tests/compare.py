@@ -14,6 +14,7 @@ TABLES = [
     "corpus_blobs",
     "saved_counts",
     "letter_partials",
+    "line_versions",
     "documents",
     "pages",
     "conversations",

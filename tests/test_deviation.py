@@ -1,4 +1,14 @@
+import re
+from collections import Counter, defaultdict
+from string import ascii_lowercase
+
+import pyarrow.parquet as pq
+import pytest
+
 from charstats.operators.deviation import mix_deviation
+from charstats.plans import corpus_lines
+
+import compare
 
 
 def test_deviation_from_the_overall_mix(spark):
@@ -8,3 +18,17 @@ def test_deviation_from_the_overall_mix(spark):
     assert found == {"x": (4, 37.5), "y": (4, 37.5)}
     one = mix_deviation(spark.createDataFrame([("x", "Some text")], "file string, text string"), "text", "file").collect()
     assert [tuple(r) for r in one] == [("x", 8, 0.0)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_deviation_of_the_corpus_files(spark, scale):
+    tables = compare.data_dir(scale)
+    counts = defaultdict(Counter)
+    for row in pq.read_table(f"{tables}/corpus_lines.parquet", columns=["file", "text"]).to_pylist():
+        counts[row["file"]].update(c.lower() for c in re.findall("[A-Za-z]", row["text"] or ""))
+    overall = sum(counts.values(), Counter())
+    share = lambda c, letter: 100 * c[letter] / c.total()
+    expected = {f: (c.total(), sum(abs(share(c, x) - share(overall, x)) for x in ascii_lowercase) / 2) for f, c in counts.items() if c}
+    rows = corpus_lines.file_letter_mix_deviation(spark, tables).collect()
+    assert {r["file"]: r["total"] for r in rows} == {f: total for f, (total, _) in expected.items()}
+    assert all(r["deviation"] == pytest.approx(expected[r["file"]][1]) for r in rows)

@@ -103,7 +103,7 @@ def test_merge_global_share_of_nothing_is_nan(spark):
 
 @pytest.mark.parametrize("seed", [0, 1, 2])
 def test_upsert_does_not_depend_on_batch_split_order_or_repeats(spark, workdir, seed):
-    from charstats.streaming import SnapshotTable, upsert_partials
+    from charstats.streaming import stored_partials, upsert_partials
 
     rows = stored_example(spark).collect()
     rnd = random.Random(seed)
@@ -112,11 +112,10 @@ def test_upsert_does_not_depend_on_batch_split_order_or_repeats(spark, workdir,
     cuts = sorted(rnd.sample(range(1, len(deliveries)), 3))
     batches = [deliveries[i:j] for i, j in zip([0, *cuts], [*cuts, len(deliveries)])]
     table = f"{workdir}/partials"
-    for i, batch in enumerate(batches):
-        upsert_partials(spark, table, spark.createDataFrame(batch, P_SCHEMA), version=i)
-    # Applying the last batch again under its version changes nothing.
-    assert not upsert_partials(spark, table, spark.createDataFrame(batches[-1], P_SCHEMA), version=len(batches) - 1)
-    state = sorted(tuple(r) for r in SnapshotTable(spark, table).read().collect())
+    # Applying the last batch again changes nothing.
+    for batch in [*batches, batches[-1]]:
+        upsert_partials(spark, table, spark.createDataFrame(batch, P_SCHEMA))
+    state = sorted(tuple(r) for r in stored_partials(spark, table).collect())
     expected = sorted(tuple(r) for r in latest_partials(stored_example(spark)).collect())
     assert state == expected
 
