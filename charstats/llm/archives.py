@@ -188,7 +188,12 @@ def warc_record(row: dict[str, Any]) -> bytes:
         "Content-Type": "application/http;msgtype=response" if head else row["type"],
     }
     if first:
-        fields |= {"WARC-Profile": SAME_PAYLOAD, "WARC-Refers-To": first["record_id"], "WARC-Refers-To-Target-URI": first["url"], "WARC-Refers-To-Date": _iso(first["date"])}
+        fields |= {
+            "WARC-Profile": SAME_PAYLOAD,
+            "WARC-Refers-To": first["record_id"],
+            "WARC-Refers-To-Target-URI": first["url"],
+            "WARC-Refers-To-Date": _iso(first["date"]),
+        }
     return _record(fields, block)
 
 
@@ -202,8 +207,9 @@ def convert_arc(spark: SparkSession, source: str, target: str, order: Column | N
     records = read_arc(spark, source).withColumn("digest", F.sha2("payload", 256))
     order = F.col("date") if order is None else order
     long = records.where(F.length("payload") >= least_bytes)
-    firsts = long.groupBy("digest").agg(F.min(F.struct(order.alias("place"), "record_id", "url", "date")).alias("first"), F.count("*").alias("n"))
-    firsts = stored(firsts.where("n > 1").select("digest", "first.record_id", "first.url", "first.date").select("digest", F.struct("record_id", "url", "date").alias("first")), "first-captures")
+    first = F.min(F.struct(order.alias("place"), "record_id", "url", "date"))
+    firsts = long.groupBy("digest").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1")
+    firsts = stored(firsts.select("digest", F.col("first").dropFields("place").alias("first")), "first-captures")
     same = F.when(F.col("first.record_id") != F.col("record_id"), F.col("first"))
     # In a fixed order, a task that runs again writes the same file.
     rows = records.join(firsts, "digest", "left").withColumn("first", same).sortWithinPartitions("archive", "number")
@@ -215,7 +221,13 @@ def convert_arc(spark: SparkSession, source: str, target: str, order: Column | N
             return
         name, n = f"converted-{TaskContext.get().partitionId():06d}.warc.gz", 0
         with whole_file(f"{target}/{name}") as out:
-            info = {"WARC-Type": "warcinfo", "WARC-Record-ID": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>", "WARC-Date": _iso(batch["date"][0].as_py()), "WARC-Filename": name, "Content-Type": "application/warc-fields"}
+            info = {
+                "WARC-Type": "warcinfo",
+                "WARC-Record-ID": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>",
+                "WARC-Date": _iso(batch["date"][0].as_py()),
+                "WARC-Filename": name,
+                "Content-Type": "application/warc-fields",
+            }
             out.write(_record(info, b"format: WARC File Format 1.1\r\ndescription: converted from ARC\r\n"))
             while batch is not None:
                 for i in range(batch.num_rows):

@@ -14,14 +14,21 @@ from charstats.llm.stored import stored
 from charstats.llm.urls import url_host
 
 _HIDDEN = r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>"
-_BREAK = r"(?i)\s*(?:\n|</?(?:address|article|aside|blockquote|body|br|div|footer|form|h[1-6]|head|header|hr|html|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>)\s*"
+#: Tags that start or end a block of text.
+_BLOCKS = (
+    "address article aside blockquote body br div footer form h[1-6] head header hr html li main nav ol p pre section table td th title tr ul"
+)
+_BREAK = rf"(?i)\s*(?:\n|</?(?:{_BLOCKS.replace(' ', '|')})\b[^>]*>)\s*"
 
 
 def html_lines(html: Column | str) -> Column:
     """The visible lines of a page: its text cut at line breaks and at tags that start a new block."""
     lines = F.split(F.regexp_replace(html, _HIDDEN, ""), _BREAK)
-    plain = F.transform(lines, lambda line: F.when(F.contains(line, F.lit("<")), F.trim(F.regexp_replace(line, "<[^>]*>", ""))).otherwise(F.trim(line)))
-    return F.filter(plain, lambda line: line != "")
+
+    def plain(line: Column) -> Column:
+        return F.trim(F.when(F.contains(line, F.lit("<")), F.regexp_replace(line, "<[^>]*>", "")).otherwise(line))
+
+    return F.filter(F.transform(lines, plain), lambda line: line != "")
 
 
 def without_boilerplate(
@@ -39,12 +46,15 @@ def without_boilerplate(
     containing = hosts.select("site", F.explode(F.array_distinct("marks")).alias("mark")).groupBy("site", "mark").agg(F.count("*").alias("n"))
     often = containing.where(F.col("n") >= least_pages).join(totals, "site").where(F.col("n") > ratio * F.col("n_pages"))
     # At most 1 / ratio times as many as a page has lines, however large the host.
-    marks = stored(often.groupBy("site").agg(F.collect_set("mark").alias("boilerplate")), "boilerplate")
-
-    joined = pages.withColumn("_site", F.coalesce(host, F.lit(""))).join(marks.withColumnRenamed("site", "_site").withColumnRenamed("boilerplate", "_often"), "_site", "left")
-    kept = F.when(F.col("_often").isNull(), F.col(lines)).otherwise(F.filter(lines, lambda line: ~F.array_contains("_often", F.xxhash64(line))))
-    result = joined.select(*[F.col(c) for c in pages.columns], kept.alias("_kept"))
-    return result.select(*[F.col("_kept").alias(c) if c == lines else F.col(c) for c in pages.columns], (F.size(lines) - F.size("_kept")).alias("n_dropped"))
+    marks = often.groupBy(F.col("site").alias("_boilerplate_site")).agg(F.collect_set("mark").alias("_boilerplate"))
+
+    sited = pages.withColumn("_boilerplate_site", F.coalesce(host, F.lit("")))
+    joined = sited.join(stored(marks, "boilerplate"), "_boilerplate_site", "left")
+    cleaned = F.filter(lines, lambda line: ~F.array_contains("_boilerplate", F.xxhash64(line)))
+    kept = F.when(F.col("_boilerplate").isNull(), F.col(lines)).otherwise(cleaned)
+    result = joined.withColumn("_boilerplate_kept", kept)
+    columns = [F.col("_boilerplate_kept").alias(c) if c == lines else F.col(c) for c in pages.columns if c != "n_dropped"]
+    return result.select(*columns, (F.size(lines) - F.size("_boilerplate_kept")).alias("n_dropped"))
 
 
 def page_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:

@@ -105,7 +105,8 @@ def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang",
         for rows in batches:
             for language, text in zip(rows["lang"].to_pylist(), rows["text"]):
                 grams, counts = gram_counts(text.as_py())
-                yield pa.record_batch([pa.array([language] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(counts)], names=["lang", "gram", "n"])
+                columns = [pa.array([language] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(counts)]
+                yield pa.record_batch(columns, names=["lang", "gram", "n"])
 
     totals = chosen.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")) - 1

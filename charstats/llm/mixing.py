@@ -85,42 +85,43 @@ def mix(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """The rows of ``docs`` that make up the mix, with a column ``epoch`` (from 1).
+    """The rows of ``docs`` that make up the mix, with a column ``epoch`` (from 1) in place of any of that name.
 
     ``levels`` names the levels of the tree from the top, each with its column;
     a NULL value is a branch of its own, named ''. ``weights`` holds a weight
     per value for some of the levels (values it leaves out weigh as little as
-    the least of those it holds); siblings on the other levels weigh the same. Words are counted as tokens.
-    The mix holds ``budget_share`` times the tokens of ``docs``, and no document
+    the least of those it holds); siblings on the other levels weigh the same.
+    Words are counted as tokens. The mix holds ``budget_share`` times the tokens of ``docs``, and no document
     more than ``max_epochs`` times. A leaf stops before the document that would
     exceed its budget, so it falls short by less than one document. Rows with
     equal ids are taken or left together; texts without words are never taken.
     """
-    names = [f"_{name}" for name in levels]
+    names = [f"_mix_{name}" for name in levels]
     branch = [F.coalesce(c.cast("string"), F.lit("")).alias(n) for n, c in zip(names, levels.values())]
     sized = stored(docs.select(*branch, F.col(doc_id).alias("id"), count_words(text).alias("tokens")).where("tokens > 0"), "sizes")
     leaves = sized.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
-    budgets = leaf_budgets(leaves, names, {f"_{name}": w for name, w in weights.items()}, budget_share, max_epochs)
-    plan = budgets.select(*names, F.expr("budget div tokens").alias("_epochs"), F.expr("budget % tokens").alias("_rest"))
+    budgets = leaf_budgets(leaves, names, {f"_mix_{name}": w for name, w in weights.items()}, budget_share, max_epochs)
+    plan = budgets.select(*names, F.expr("budget div tokens").alias("_mix_epochs"), F.expr("budget % tokens").alias("_mix_rest"))
     plan = stored(plan, "budgets")
 
     def place(id_column: str) -> Column:
         """A document's place in the order of its leaf's last, partial epoch."""
-        return F.xxhash64(F.lit(seed), "_epochs", id_column)
+        return F.xxhash64(F.lit(seed), "_mix_epochs", id_column)
 
     # The partial epoch ends at one place of the order. Totals of 4,096 parts of
     # the order find the part it lies in; only that part is then walked.
-    placed = sized.join(plan.where("_rest > 0"), names).withColumn("place", place("id")).withColumn("part", F.shiftright("place", 52))
+    placed = sized.join(plan.where("_mix_rest > 0"), names).withColumn("place", place("id")).withColumn("part", F.shiftright("place", 52))
     upto = Window.partitionBy(*names)
-    parts = placed.groupBy(*names, "_rest", "part").agg(F.sum("tokens").alias("n"))
+    parts = placed.groupBy(*names, "_mix_rest", "part").agg(F.sum("tokens").alias("n"))
     parts = parts.withColumn("before", F.sum("n").over(upto.orderBy("part")) - F.col("n"))
-    last = parts.where("before <= _rest and before + n > _rest").select(*names, "part", "before")
+    last = parts.where("before <= _mix_rest and before + n > _mix_rest").select(*names, "part", "before")
     walked = placed.join(last, [*names, "part"]).withColumn("before", F.col("before") + F.sum("tokens").over(upto.orderBy("place")))
-    cuts = walked.groupBy(*names, F.col("part").alias("_part")).agg(F.max(F.when(F.col("before") <= F.col("_rest"), F.col("place"))).alias("_cut"))
+    cuts = walked.groupBy(*names, F.col("part").alias("_mix_part")).agg(F.max(F.when(F.col("before") <= F.col("_mix_rest"), F.col("place"))).alias("_mix_cut"))
     plan = stored(plan.join(cuts, names, "left"), "plan")
 
     keyed = docs.select("*", *branch).where(F.col(text).rlike(r"\S")).join(plan, names)
     at = place(doc_id)
-    partial = F.coalesce((F.shiftright(at, 52) < F.col("_part")) | (at <= F.col("_cut")), F.lit(False))
-    times = F.col("_epochs") + partial.cast("int")
-    return keyed.withColumn("_times", times).where("_times > 0").select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("_times").cast("int"))).alias("epoch"))
+    partial = F.coalesce((F.shiftright(at, 52) < F.col("_mix_part")) | (at <= F.col("_mix_cut")), F.lit(False))
+    times = F.col("_mix_epochs") + partial.cast("int")
+    epochs = F.explode(F.sequence(F.lit(1), F.col("_mix_times").cast("int"))).alias("epoch")
+    return keyed.withColumn("_mix_times", times).where("_mix_times > 0").select(*[c for c in docs.columns if c != "epoch"], epochs)

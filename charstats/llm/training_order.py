@@ -80,10 +80,14 @@ def _packed(batches: Iterator[pa.RecordBatch], ranks: bytes, length: int) -> Ite
         ids = [[sources[i] for i in row[first]] for row, first in zip(held, firsts)]
         lengths = np.full(count, length)
         lengths[-1] = real
-        batch = pa.record_batch(
-            [pa.array(np.full(count, part)), pa.array(np.arange(done, done + count)), pa.array(lengths), pa.array(ids, pa.list_(pa.int64())), pa.array([r.tobytes() for r in rows], pa.binary())],
-            names=["part", "at", "n_tokens", "doc_ids", "tokens"],
-        )
+        columns = {
+            "part": pa.array(np.full(count, part)),
+            "at": pa.array(np.arange(done, done + count)),
+            "n_tokens": pa.array(lengths),
+            "doc_ids": pa.array(ids, pa.list_(pa.int64())),
+            "tokens": pa.array([row.tobytes() for row in rows], pa.binary()),
+        }
+        batch = pa.RecordBatch.from_pydict(columns)
         tokens, owners, done = tokens[count * length :], owners[count * length :], done + count
         if len(owners):
             sources, owners = sources[owners[0] :], owners - owners[0]
@@ -142,7 +146,8 @@ def _write_range(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
             for tokens in batch["tokens"]:
                 out.write(tokens.as_buffer())
             at = np.arange(written, written + batch.num_rows)
-            yield pa.record_batch([pa.array(np.full(len(at), number)), pa.array(at), batch["n_tokens"], batch["doc_ids"]], names=["number", "at", "n_tokens", "doc_ids"])
+            columns = [pa.array(np.full(len(at), number)), pa.array(at), batch["n_tokens"], batch["doc_ids"]]
+            yield pa.record_batch(columns, names=["number", "at", "n_tokens", "doc_ids"])
             written += batch.num_rows
             batch = next(batches, None)
 

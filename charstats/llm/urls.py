@@ -70,7 +70,8 @@ def mined_rules(labelled: DataFrame, support: float = 0.01, confidence: float =
     baskets = labelled.select(F.array_append("parts", F.concat(F.lit(_VERDICT), "verdict")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
     rules = model.associationRules.where(F.startswith(F.col("consequent")[0], F.lit(_VERDICT)))
-    return rules.select(F.xxhash64("antecedent").alias("id"), F.substring(F.col("consequent")[0], len(_VERDICT) + 1, 100).alias("verdict"), "confidence", F.col("antecedent").alias("parts"))
+    verdict = F.replace(F.col("consequent")[0], F.lit(_VERDICT), F.lit(""))
+    return rules.select(F.xxhash64("antecedent").alias("id"), verdict.alias("verdict"), "confidence", F.col("antecedent").alias("parts"))
 
 
 def judged(
@@ -81,15 +82,15 @@ def judged(
     confidence: float = 0.9,
     url: str = "url",
 ) -> DataFrame:
-    """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` added.
+    """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` added, in place of any columns of these names.
 
     ``rule`` is the listed rule that decided, or NULL. Otherwise the mined rule
     with the highest confidence decides (of equals the one of most parts, then
     the verdict that sorts last), or ``default`` if none fits. An address without
     ``://``, or a NULL one, has an empty host and path.
     """
-    located = pages.withColumns({"host": url_host(url), "path": url_path(url)}).withColumn("_listed", listed_verdict("host", "path", rules))
-    known = located.select(address_parts("host", "path").alias("parts"), "_listed.verdict")
+    located = pages.withColumns({"host": url_host(url), "path": url_path(url)}).withColumn("_judged_listed", listed_verdict("host", "path", rules))
+    known = located.select(address_parts("host", "path").alias("parts"), "_judged_listed.verdict")
     mined = stored(mined_rules(known.where("verdict is not null"), support, confidence), "mined-rules")
 
     # An inverted index from parts to rules: a rule fits if all its parts are found.
@@ -97,9 +98,10 @@ def judged(
     # Pages of one site and folder differ in numbers only, and are judged once.
     open_parts = known.where("verdict is null").select("parts").distinct().select("parts", F.explode("parts").alias("part"))
     fitting = open_parts.join(index, "part").groupBy("parts", "id", "verdict", "confidence", "size").agg(F.count("*").alias("found")).where("found = size")
-    best = fitting.groupBy("parts").agg(F.max(F.struct("confidence", "size", "verdict")).alias("best")).select("parts", F.col("best.verdict").alias("mined"))
+    best = fitting.groupBy(F.col("parts").alias("_judged_parts")).agg(F.max(F.struct("confidence", "size", "verdict"))["verdict"].alias("_judged_mined"))
 
-    located = located.withColumn("_parts", F.when(F.col("_listed").isNull(), address_parts("host", "path")))
-    matched = located.join(stored(best.withColumnRenamed("parts", "_parts"), "mined-verdicts"), "_parts", "left")
-    verdict = F.coalesce("_listed.verdict", "mined", F.lit(default))
-    return matched.select(*[F.col(c) for c in pages.columns if c not in ("host", "path", "rule", "verdict")], "host", "path", F.col("_listed.rule").alias("rule"), verdict.alias("verdict"))
+    located = located.withColumn("_judged_parts", F.when(F.col("_judged_listed").isNull(), address_parts("host", "path")))
+    matched = located.join(stored(best, "mined-verdicts"), "_judged_parts", "left")
+    verdict = F.coalesce("_judged_listed.verdict", "_judged_mined", F.lit(default))
+    kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    return matched.select(*kept, "host", "path", F.col("_judged_listed.rule").alias("rule"), verdict.alias("verdict"))

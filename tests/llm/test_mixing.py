@@ -45,8 +45,9 @@ def words(n):
 
 def test_mix_reads_whole_epochs_and_a_prefix(spark):
     rows = [(i, words(1 + i % 7), "big" if i % 3 else "small", "x") for i in range(900)] + [(900, None, "small", "x"), (901, " ", None, "x"), (902, "lone word", None, "x")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, epoch string").drop("epoch")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, epoch string")
     mixed = mix(docs, {"source": F.col("source")}, {}, budget_share=1.0, max_epochs=2)
+    assert mixed.columns == ["doc_id", "text", "source", "epoch"]
     taken = Counter()
     for r in mixed.collect():
         taken[r.source, r.doc_id] += 1
