@@ -84,7 +84,9 @@ def _letter_counts(data: np.ndarray, ends: np.ndarray, groups: np.ndarray, n_gro
     return letters
 
 
-def _count_batches(batches: Iterator[pa.RecordBatch], by: list[str], count: Callable, labels: pa.Array, names: list[str], keep_groups: bool) -> Iterator[pa.RecordBatch]:
+def _count_batches(
+    batches: Iterator[pa.RecordBatch], by: list[str], count: Callable, labels: pa.Array, names: list[str], keep_groups: bool
+) -> Iterator[pa.RecordBatch]:
     """Rows ``(by..., label, n)`` of the counts above zero; with ``keep_groups`` a group without any has a NULL label."""
     for batch in batches:
         if batch.num_rows:
@@ -102,7 +104,9 @@ def _count_batches(batches: Iterator[pa.RecordBatch], by: list[str], count: Call
             yield pa.record_batch([*keys, found, pa.array(n)], names=names)
 
 
-def _partial_counts(df: DataFrame, col: Column | str, by: Sequence[str], count: Callable, labels: pa.Array, label: T.StructField, keep_groups: bool = False) -> DataFrame:
+def _partial_counts(
+    df: DataFrame, col: Column | str, by: Sequence[str], count: Callable, labels: pa.Array, label: T.StructField, keep_groups: bool = False
+) -> DataFrame:
     by = list(by)
     narrowed = df.select(*by, as_column(col).alias(_VALUE))
     schema = T.StructType([*(narrowed.schema[b] for b in by), label, T.StructField("n", T.LongType())])
