@@ -18,7 +18,7 @@ _HIDDEN = r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>"
 _BLOCKS = (
     "address article aside blockquote body br div footer form h[1-6] head header hr html li main nav ol p pre section table td th title tr ul"
 )
-_BREAK = rf"(?i)\s*(?:\n|</?(?:{_BLOCKS.replace(' ', '|')})\b[^>]*>)\s*"
+_BREAK = rf"(?i)\n|</?(?:{_BLOCKS.replace(' ', '|')})\b[^>]*>"
 
 
 def html_lines(html: Column | str) -> Column:
@@ -26,7 +26,7 @@ def html_lines(html: Column | str) -> Column:
     lines = F.split(F.regexp_replace(html, _HIDDEN, ""), _BREAK)
 
     def plain(line: Column) -> Column:
-        return F.trim(F.when(F.contains(line, F.lit("<")), F.regexp_replace(line, "<[^>]*>", "")).otherwise(line))
+        return F.btrim(F.when(F.contains(line, F.lit("<")), F.regexp_replace(line, "<[^>]*>", "")).otherwise(line), F.lit(" \t\r\n"))
 
     return F.filter(F.transform(lines, plain), lambda line: line != "")
 
