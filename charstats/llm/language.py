@@ -90,16 +90,18 @@ def nearest_language(text: str | None, profiles: Profiles) -> tuple[str, float]:
 def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang", size: int = 400, sample: int = 4000) -> Profiles:
     """Profiles of the ``size`` most frequent n-grams of each language in ``labelled``.
 
-    About ``sample`` documents of each language are read (all, if there are
-    fewer), chosen by the hash of their text. Rows with a NULL language or text
-    teach nothing.
+    About ``sample`` different texts of each language are read (all, if there
+    are fewer), chosen by their hash. Copies of a text count once, so they
+    neither crowd out the others nor outweigh them. Rows with a NULL language
+    or text teach nothing.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    share = {r["lang"]: sample / r["count"] for r in rows.groupBy("lang").count().collect()}
+    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(text).alias("mark"))
+    rows = rows.where("text is not null and lang is not null")
+    share = {r["lang"]: sample / r["count"] for r in rows.select("lang", "mark").distinct().groupBy("lang").count().collect()}
     if not share:
         return Profiles([], np.zeros(0, np.uint64), np.zeros((0, 0), np.int64), size)
     wanted = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])[F.col("lang")]
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < wanted * 1_000_000)
+    chosen = rows.where(F.pmod("mark", F.lit(1_000_000)) < wanted * 1_000_000).dropDuplicates(["lang", "mark"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:

@@ -45,3 +45,13 @@ def test_texts_without_a_language(spark):
     assert [f.lang for f in found] == ["und", "und", "und", "en"] and all(0 <= f.score <= 1 for f in found)
     nothing = learn_profiles(known.limit(0))
     assert nearest_language("some text", nothing) == ("und", 0.0)
+
+
+def test_copies_of_a_text_count_once(spark):
+    different = [(f"{word} und {word}er", "de") for word in ("haus", "baum", "wald", "feld", "berg", "stein", "wind", "bild")]
+    different += [("the cat and the dog", "en"), ("immer gleich", "de")]
+    copied = spark.createDataFrame(different + [("immer gleich", "de")] * 3000, "text string, lang string")
+    expected = learn_profiles(spark.createDataFrame(different, "text string, lang string"), sample=9)
+    found = learn_profiles(copied, sample=9)
+    assert found.languages == expected.languages == ["de", "en"]
+    assert (found.grams == expected.grams).all() and (found.places == expected.places).all()
