@@ -17,10 +17,15 @@ from charstats.plans.workspace import scratch_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language."""
+    """Drop documents without a recognisable language, and name the language of those that have no label.
+
+    A text that shares no n-gram with any known language has score 0.
+    """
     profiles = language.learn_profiles(docs.where(~is_held_out()))
-    found = language.language_column("text", profiles)["lang"]
-    return docs.where(found != language.UNDETERMINED)
+    found = F.array(language.language_column("text", profiles))
+    # A filter on the prediction would have it made twice; an empty array drops the row as well.
+    recognised = docs.select("*", F.explode(F.filter(found, lambda f: f["score"] > 0)).alias("_found"))
+    return recognised.withColumn("lang", F.coalesce("lang", "_found.lang")).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
