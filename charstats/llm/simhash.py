@@ -190,7 +190,11 @@ def near_duplicate_groups(
     NULL component).
     """
     hashed = docs.select(F.col(doc_id).alias("doc_id"), simhash_column(F.col(text), shingle, seed).alias("fingerprint"))
-    hashed = stored(hashed, "simhash")
+    return _grouped(stored(hashed, "simhash"), radius)
+
+
+def _grouped(hashed: DataFrame, radius: int) -> DataFrame:
+    """``(doc_id, fingerprint)`` with each row's group, named by the least ``doc_id`` in it."""
     distinct = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     components = connected_components(linked_fingerprints(distinct.select("fingerprint"), radius=radius))
     named = distinct.join(components, distinct["fingerprint"] == components["node"], "left").select(
@@ -202,7 +206,15 @@ def near_duplicate_groups(
 
 
 def one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, radius: int = 2) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: of each group, the document with the smallest id stays."""
-    groups = near_duplicate_groups(docs, doc_id, text, shingle, radius)
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(doc_id)).distinct()
-    return docs.join(dropped, doc_id, "left_anti")
+    """The rows of ``docs`` without near-duplicates: exactly one row of each group stays, one with the smallest id.
+
+    Rows are told apart even if they share an id. One with a NULL id stays only
+    if its whole group has none.
+    """
+    row = F.monotonically_increasing_id().alias("_row")
+    # Numbers are given once and stored with the rows, so that they mean the same rows later.
+    numbered = stored(docs.select("*", simhash_column(text, shingle).alias("_fingerprint"), row), "numbered-documents")
+    place = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.col("_row").alias("row"))
+    groups = _grouped(numbered.select(place.alias("doc_id"), F.col("_fingerprint").alias("fingerprint")), radius)
+    dropped = groups.where(F.col("doc_id.row") != F.col("component_id.row")).select(F.col("doc_id.row").alias("_row"))
+    return numbered.join(dropped, "_row", "left_anti").select(*docs.columns)

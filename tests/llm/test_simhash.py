@@ -67,3 +67,13 @@ def test_rows_with_nulls_ties_and_clashing_columns(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.where(F.col("doc_id").isNotNull()).collect()) == [1, 5, 9]
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays_when_ids_repeat(spark):
+    same, other = "the same text here", "quite another text"
+    rows = [(1, same, "a"), (1, same, "b"), (2, same, "c"), (2, other, "d"), (3, "a third text", "e"), (3, "the fourth one", "f"), (None, same, "g"), (None, "no id here", "h"), (None, "no id here", "i")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    kept = one_per_group(docs).collect()
+    expected = [(1, same), (2, other), (3, "a third text"), (3, "the fourth one"), (None, "no id here")]
+    assert sorted((r.doc_id or 9, r.text) for r in kept) == sorted((i or 9, text) for i, text in expected)
+    assert {tuple(r) for r in kept} <= set(rows)
