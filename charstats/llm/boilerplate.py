@@ -32,13 +32,13 @@ def html_lines(html: Column | str) -> Column:
 
 
 def without_boilerplate(
-    pages: DataFrame, lines: str = "lines", host: str = "host", ratio: float = 0.3, least_pages: int = 3
+    pages: DataFrame, lines: str = "lines", host: str = "host", ratio: float = 0.3, least_pages: int = 2
 ) -> DataFrame:
     """``pages`` with the boilerplate lines taken out of its array column ``lines``, and their number as ``n_dropped``.
 
     A line goes from all pages of a host if more than ``ratio`` of them contain
-    it, and at least ``least_pages`` do, so hosts with fewer pages keep all. Rows
-    with a NULL host are one host. A NULL array stays NULL, and its page still
+    it, and at least ``least_pages`` do: a line of a single page is not repeated,
+    however few pages its host has. Rows with a NULL host are one host. A NULL array stays NULL, and its page still
     counts as one of the host's.
     """
     hosts = pages.select(F.coalesce(host, F.lit("")).alias("site"), F.transform(lines, lambda line: F.xxhash64(line)).alias("marks"))
