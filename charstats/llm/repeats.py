@@ -1,13 +1,13 @@
 """Removing long byte strings that occur more than once in a corpus.
 
-This is suffix-array de-duplication by prefix doubling, kept sparse. Positions
-are ranked by the string that starts there: first by half the threshold, then
-by ever longer strings, and a position leaves as soon as its string is unique or
-reaches the threshold. Where strings of threshold length agree, they also agree
-on the position within them whose half-length string has the least hash. So only
-those positions are ranked (about one in a hundred), each on behalf of all
-strings it is the least position of. Ranks are 128-bit fingerprints; Spark groups
-equal ones.
+No suffix array is sorted, and no ranks are doubled. Instead, positions are
+sampled and substrings compared by fingerprints at fixed lengths. Where strings
+of threshold length agree, they also agree on the position within them whose
+half-length string has the least hash. So only those positions are compared
+(about one in a hundred), each on behalf of all strings it is the least position
+of: first by the half-length string, then by longer ones, then by strings of
+threshold length. Those whose string is unique leave at each step. Spark
+groups equal fingerprints.
 """
 
 from __future__ import annotations
