@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -24,6 +25,44 @@ LANE = np.dtype("<i2")
 _SLICE = 4096
 #: A paragraph ends at a line break; long ones are cut after each sentence.
 _PARAGRAPH = re.compile(r"[^\n.!?]*(?:[.!?]+|\n|$)\s*")
+#: Paragraphs are also cut where the hash of the last characters has this many leading zero bits.
+_CUT_BITS = 6
+_WINDOW = 8
+_LONGEST = 1024
+_TEXT_SLICE = 1 << 20
+
+
+def _cuts(text: str) -> Iterator[int]:
+    """The places, in ascending order, that the ``_WINDOW`` characters before them mark as cuts."""
+    for start in range(0, len(text), _TEXT_SLICE):
+        first = max(start - _WINDOW + 1, 0)
+        hashes = np.frombuffer(text[first : start + _TEXT_SLICE].encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+        for step, factor in ((1, 0x9E3779B97F4A7C15), (2, 0xD1342543DE82EF95), (4, 0xBF58476D1CE4E5B9)):
+            hashes = hashes[step:] * np.uint64(factor) + (hashes[:-step] ^ hashes[:-step] >> np.uint64(29))
+        marked = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0x94D049BB133111EB) >> np.uint64(64 - _CUT_BITS) == 0
+        yield from (np.flatnonzero(marked) + first + _WINDOW).tolist()
+
+
+def _units(text: str) -> Iterator[str]:
+    """The paragraphs of a text, cut at places that depend only on the characters around them.
+
+    So a text without sentences still shares most units with a version that
+    keeps a part of it. Where nothing marks a cut, as in a run of one character,
+    a unit ends after ``_LONGEST`` characters.
+    """
+    cuts, end = _cuts(text), 0
+    cut = next(cuts, len(text))
+    for paragraph in _PARAGRAPH.findall(text):
+        start, end = end, end + len(paragraph)
+        last = start + len(paragraph.rstrip())
+        start = end - len(paragraph.lstrip())
+        begin = start
+        while cut < end:
+            if start + _WINDOW <= cut < last:
+                yield from (text[i : min(i + _LONGEST, cut)] for i in range(begin, cut, _LONGEST))
+                begin = cut
+            cut = next(cuts, len(text))
+        yield from (text[i : min(i + _LONGEST, last)] for i in range(begin, last, _LONGEST))
 
 
 def fingerprint(text: str | None) -> np.ndarray:
@@ -31,7 +70,7 @@ def fingerprint(text: str | None) -> np.ndarray:
 
     White space at either end of a paragraph does not count.
     """
-    parts = [p for p in map(str.strip, _PARAGRAPH.findall(text or "")) if p]
+    parts = [p for p in map(str.strip, _units(text or "")) if p]
     total = np.zeros(WIDTH, np.int64)
     for i in range(0, len(parts), _SLICE):
         piece = parts[i : i + _SLICE]

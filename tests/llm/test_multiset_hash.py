@@ -28,6 +28,16 @@ def test_likeness_follows_the_shared_share_of_text():
     assert likeness(fingerprint("same"), fingerprint("same")) == 1
 
 
+def test_texts_without_sentences_are_alike_by_what_they_share():
+    r = random.Random(4)
+    for alphabet in ("abcdefgh ", "abcdefgh"):
+        a, b = ("".join(r.choices(alphabet, k=6000)) for _ in range(2))
+        assert 0.3 < likeness(fingerprint(a), fingerprint(a[:3000] + b[:3000])) < 0.7
+        assert likeness(fingerprint(a), fingerprint("new words " + a)) > 0.9
+        assert likeness(fingerprint(a), fingerprint(b)) < 0.2
+    assert likeness(fingerprint("a" * 30_000), fingerprint("a" * 20_000)) > 0.5
+
+
 def test_columns_with_null_blank_and_long_texts(spark):
     rows = [(None, ""), ("", " \n "), ("a b. c", "c a b."), ("word. " * 20_000, "word. " * 19_999), ("x", None)]
     df = spark.createDataFrame(rows, "a string, b string").coalesce(1)
