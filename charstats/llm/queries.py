@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from charstats.llm import boilerplate, decontamination, language, mixing, repeats, simhash, training_order, urls
+from charstats.llm import boilerplate, decontamination, language, mixing, repeats, simhash, token_counts, training_order, urls, vectors, whitening
 from charstats.plans.tables import DOCUMENTS, PAGES, table_path
 from charstats.plans.workspace import scratch_path
 
 BENCHMARK = "benchmark"
+EMBEDDINGS = "embeddings"
+PIECE_MODEL = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 4096
+WHITENED_COMPONENTS = 4
 
 LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
 LONG_DOCUMENT_WORDS = 1000
@@ -84,3 +90,40 @@ def judged_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether to keep each page, judged by its address alone."""
     pages = _table(spark, tables_dir, PAGES).select("page_id", "url")
     return urls.judged(pages, ADDRESS_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str, vocabularies: str | None = None) -> DataFrame:
+    """The number of tokens of every document, and whether it is too long for the context.
+
+    ``vocabularies`` is the folder with the tokenizer's file, by default ``$TOKENIZER_DIR``.
+    """
+    model = os.path.join(vocabularies or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    counted = token_counts.with_token_counts(_table(spark, tables_dir, DOCUMENTS).select("doc_id", "text"), model)
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens").withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first whitened components of every embedding, with its squared distance from the mean times n squared.
+
+    A distance that does not fit in 64 bits is NULL. A component along which
+    all vectors agree has no whitened value (NULL).
+    """
+    embeddings = _table(spark, tables_dir, EMBEDDINGS).where(vectors.is_finite("embedding"))
+    rows = embeddings.select("vec_id", vectors.fixed_point("embedding").alias("x"))
+    fitted = whitening.fit_whitening(rows)
+    n, sums = F.lit(fitted.n), F.array(*map(F.lit, fitted.sums)).cast("array<bigint>")
+    apart = F.zip_with("x", sums, lambda c, s: (n * F.coalesce(c, F.lit(0)) - s).cast("decimal(19,0)"))
+    deviation = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d * d).cast("decimal(38,0)"))
+    explained = F.array(*[F.lit(float(e)) for e in fitted.explained[:WHITENED_COMPONENTS]]).cast("array<double>")
+    parts = F.arrays_zip(fitted.column("x", WHITENED_COMPONENTS).alias("whitened"), explained.alias("explained"))
+    found = rows.select("vec_id", deviation.try_cast("bigint").alias("deviation"), F.posexplode(parts).alias("at", "part"))
+    return found.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        n.cast("long").alias("n"),
+        "deviation",
+        F.nanvl("part.whitened", F.lit(None)).alias("whitened"),
+        "part.explained",
+        F.lit(fitted.identity_error(WHITENED_COMPONENTS)).alias("identity_error"),
+    )
