@@ -22,7 +22,8 @@ from charstats.operators.frequency import letter_frequency, with_total
 from charstats.operators.partials import merge_partials, shard_partials
 from charstats.plans.workspace import ensure_checkpoint_dir, require_new_output
 from charstats.sinks.report import format_report, show_report, write_report
-from charstats.sources.files import read_bytes, read_files, read_lines
+from charstats.sources.files import read_lines
+from charstats.sources.ranges import read_ranges
 from charstats.sources.tables import read_table
 
 
@@ -37,9 +38,14 @@ def load_lines(spark: SparkSession, input_path: str, input_format: str = "text",
 
 
 def load_files(spark: SparkSession, input_path: str, input_format: str = "text", file: str = "file", text: str = "text") -> DataFrame:
-    """``(file, text)``, one row per file, hidden paths left out."""
+    """``(file, text)``: whole files of any size, hidden paths left out.
+
+    Files of a folder come in pieces that split no character, so that a large one
+    is read by many tasks; those of a table are one row each.
+    """
     if input_format == "text":
-        return read_files(spark, input_path)
+        pieces = read_ranges(spark, input_path, decompress=True, whole_characters=True)
+        return pieces.select("file", F.col("content").cast("string").alias("text"))
     if input_format == "parquet":
         table = read_table(spark, input_path, [file, text])
         visible = table.where(~is_hidden_path(file))
@@ -48,10 +54,9 @@ def load_files(spark: SparkSession, input_path: str, input_format: str = "text",
 
 
 def load_blobs(spark: SparkSession, input_path: str, input_format: str = "binary", path: str = "path", content: str = "content") -> DataFrame:
-    """``(path, content)``, one row per non-empty file, hidden paths left out."""
+    """``(path, content)``: the bytes of non-empty files, hidden paths left out; those of a folder in pieces."""
     if input_format == "binary":
-        blobs = read_bytes(spark, input_path)
-        return blobs.select(F.col("file").alias("path"), "content")
+        return read_ranges(spark, input_path).select(F.col("file").alias("path"), "content")
     if input_format == "parquet":
         table = read_table(spark, input_path, [path, content])
         visible = table.where(~is_hidden_path(path) & (F.length(content) > 0))

@@ -9,6 +9,7 @@ from charstats.sources.files import (
     read_lines,
     read_valid_files,
 )
+from charstats.sources.ranges import read_ranges
 from charstats.sources.tables import read_table
 
 __all__ = [
@@ -18,6 +19,7 @@ __all__ = [
     "read_counts",
     "read_files",
     "read_lines",
+    "read_ranges",
     "read_table",
     "read_valid_files",
 ]
