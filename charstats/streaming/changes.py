@@ -37,6 +37,10 @@ def stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
     return json.loads(spark.read.text(f"{checkpoint_dir}/metadata").first()[0])["id"]
 
 
+def _key(writer: str) -> str:
+    return hashlib.sha256(writer.encode()).hexdigest()[:16]
+
+
 class ChangeTable:
     """A table at ``path``, written by one batch after another."""
 
@@ -63,22 +67,25 @@ class ChangeTable:
         Without a writer the rows are always added. One batch is written at a
         time.
         """
-        key = hashlib.sha256((writer or uuid.uuid4().hex).encode()).hexdigest()[:16]
+        key = _key(writer or uuid.uuid4().hex)
         if any((c.writer, c.batch) == (key, batch) for c in self.commits()):
             return False
         self._write(rows, key, batch, "changes")
         return True
 
-    def changes(self, last_writer: bool = False) -> DataFrame | None:
+    def changes(self, last_writer: bool = False, writer: str | None = None) -> DataFrame | None:
         """All stored rows, or None before the first write.
 
-        ``last_writer`` leaves out those of writers before the latest one.
+        ``last_writer`` leaves out those of writers before the latest one, and
+        ``writer`` those of all others.
         """
         commits = self.commits()
         whole = max((i for i, c in enumerate(commits) if c.kind == "whole"), default=0)
         commits = commits[whole:]
         if last_writer:
             commits = [c for c in commits if c.writer == commits[-1].writer]
+        if writer is not None:
+            commits = [c for c in commits if c.writer == _key(writer)]
         return self.spark.read.parquet(*[f"{self.path}/{c.name}" for c in commits]) if commits else None
 
     def compact(self, resolve: Callable[[DataFrame], DataFrame], last_writer: bool = False) -> None:

@@ -9,10 +9,17 @@ so the largest stored one is the current one.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
+from charstats.functions.text import ALPHABET
 from charstats.operators.counts import complete_alphabet
 from charstats.operators.frequency import with_percent, with_total
 from charstats.operators.kernels import letter_vector, partial_letter_counts
@@ -21,6 +28,8 @@ from charstats.streaming.changes import ChangeTable, stream_id
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+#: Neighbouring lines whose state is one entry.
+_PAGE_LINES = 64
 
 
 def read_line_stream(
@@ -48,20 +57,37 @@ def read_line_stream(
     return spark.readStream.options(**options).schema(schema).parquet(folder)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started here keep their state on disk, for state with an entry for every line."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def start_appending(
     rows: DataFrame,
     table_path: str,
     checkpoint_dir: str,
     mode: str = "append",
+    merge: Callable[[DataFrame, DataFrame | None, int], DataFrame] | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Append each micro-batch of ``rows`` to the stored table, once."""
+    """Append each micro-batch of ``rows`` to the stored table, once.
+
+    ``merge`` makes the rows to append from the batch, what this stream has
+    stored before (None at first) and the batch's number.
+    """
     spark = rows.sparkSession
     table = ChangeTable(spark, table_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch, stream_id(spark, checkpoint_dir), batch_id)
+        writer = stream_id(spark, checkpoint_dir)
+        table.append(merge(batch, table.changes(writer=writer), batch_id) if merge else batch, writer, batch_id)
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     if available_now:
@@ -120,12 +146,8 @@ def start_distinct_line_counts(
     """
     spark = lines.sparkSession
     counts = partial_letter_counts(lines.dropDuplicates(list(key)), col, by=["file"], keep_groups=True)
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
+    with state_on_disk(spark):
         return start_appending(counts.groupBy("file", "letter").agg(F.sum("n").alias("n")), table_path, checkpoint_dir, "update", **trigger)
-    finally:
-        spark.conf.set(STATE_STORE, before)
 
 
 def distinct_line_counts(spark: SparkSession, table_path: str) -> DataFrame | None:
@@ -134,23 +156,57 @@ def distinct_line_counts(spark: SparkSession, table_path: str) -> DataFrame | No
     return None if counts is None else with_total(complete_alphabet(counts, by=["file"]), by=["file"])
 
 
+def _change_of_page(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """How the new versions of a page's lines change its file's letter counts; the state is each line's last version."""
+    lines, versions, counts = (np.frombuffer(part, np.int64) for part in (state.get if state.exists else (b"",) * 3))
+    last = dict(zip(lines.tolist(), zip(versions.tolist(), counts.reshape(-1, len(ALPHABET)))))
+    change = np.zeros(len(ALPHABET), np.int64)
+    for rows in batches:
+        for line, version, now in zip(rows["line_no"], rows["version"], rows["counts"]):
+            known, before = last.get(line, (None, 0))
+            if known is None or version > known:
+                change += now - before
+                last[line] = version, now
+    held = list(last), [version for version, _ in last.values()], [now for _, now in last.values()]
+    state.update(tuple(np.array(part, np.int64).tobytes() for part in held))
+    yield pd.DataFrame({"file": [key[0]], "n": [change]})
+
+
+def _new_counts(changes: DataFrame, stored: DataFrame | None, batch_id: int) -> DataFrame:
+    """The counts of the files that a batch changed: the stored ones and what the batch adds to them."""
+    changes = changes.groupBy("file").agg(F.array(*[F.sum(F.col("n")[i]) for i in range(len(ALPHABET))]).alias("n"))
+    if stored is not None:
+        before = latest_counts(stored).select("file", F.col("n").alias("before"))
+        added = F.when(F.col("before").isNull(), F.col("n")).otherwise(F.zip_with("n", "before", lambda a, b: a + b))
+        changes = changes.join(before, "file", "left").select("file", added.alias("n"))
+    return changes.select("file", F.lit(batch_id).cast("long").alias("batch"), "n")
+
+
 def start_revised_lines(lines: DataFrame, table_path: str, checkpoint_dir: str, col: str = "text", **trigger) -> StreamingQuery:
-    """Keep the letter counts of every version of every line, of ``(file, line_no, version, text)`` read as a stream."""
-    counted = lines.select("file", "line_no", "version", letter_vector(col).alias("counts"))
-    return start_appending(counted, table_path, checkpoint_dir, **trigger)
+    """Keep each file's letter counts over its lines as last edited, of ``(file, line_no, version, text)`` read as a stream.
+
+    Versions may arrive in any order and any number of times; NULL text removes
+    a line. The stream's state remembers the last version of each line and its
+    counts, so a new version only sends on the difference. The stored table gets
+    the new counts of the files that a batch changed.
+    """
+    page = F.floor(F.col("line_no") / _PAGE_LINES).alias("page")
+    counted = lines.select("file", page, "line_no", "version", letter_vector(col).alias("counts"))
+    state = "lines binary, versions binary, counts binary"
+    changes = counted.groupBy("file", "page").applyInPandasWithState(_change_of_page, "file string, n array<bigint>", state, "update", "NoTimeout")
+    with state_on_disk(lines.sparkSession):
+        return start_appending(changes, table_path, checkpoint_dir, "update", merge=_new_counts, **trigger)
 
 
-def latest_lines(changes: DataFrame) -> DataFrame:
-    """The highest version of each line; deliveries in any order and any number of times give the same rows."""
-    latest = changes.groupBy("file", "line_no").agg(F.max(F.struct("version", "counts")).alias("last"))
-    return latest.select("file", "line_no", "last.version", "last.counts")
+def latest_counts(stored: DataFrame) -> DataFrame:
+    """``(file, batch, n)``: the counts of each file as last stored by :func:`start_revised_lines`."""
+    return stored.groupBy("file").agg(F.max("batch").alias("batch"), F.max_by("n", "batch").alias("n"))
 
 
 def revised_file_shares(spark: SparkSession, table_path: str) -> DataFrame | None:
     """``(file, letter, n, total, pct)``, 26 rows per file, over the current lines in the table of :func:`start_revised_lines`."""
-    changes = ChangeTable(spark, table_path).changes()
-    if changes is None:
+    stored = ChangeTable(spark, table_path).changes(last_writer=True)
+    if stored is None:
         return None
-    letters = latest_lines(changes).select("file", F.posexplode("counts").alias("at", "n"))
-    counts = letters.groupBy("file", "at").agg(F.sum("n").alias("n"))
-    return with_percent(with_total(counts.select("file", F.char(F.col("at") + ord("a")).alias("letter"), "n"), by=["file"]))
+    letters = latest_counts(stored).select("file", F.posexplode("n").alias("at", "n"))
+    return with_percent(with_total(letters.select("file", F.char(F.col("at") + ord("a")).alias("letter"), "n"), by=["file"]))

@@ -21,7 +21,7 @@ from charstats.streaming import (
     stored_partials,
     upsert_partials,
 )
-from charstats.streaming.running import latest_lines
+from charstats.streaming.running import latest_counts
 
 LINES_SCHEMA = "file string, offset bigint, text string"
 
@@ -161,7 +161,14 @@ def test_revised_lines_count_as_last_edited_in_any_order(spark, workdir, turn):
     for i, part in enumerate((edits[:4], edits[4:])):
         spark.createDataFrame(part, "file string, line_no long, version long, text string").write.parquet(os.path.join(source, str(i)))
         start_revised_lines(read_line_stream(spark, source, recursive=True), table, ckpt).awaitTermination()
-    ChangeTable(spark, table).compact(latest_lines)
+    # A batch stores one row for each file that it changed; running again without new lines stores nothing.
+    commits = ChangeTable(spark, table).commits()
+    for commit in commits:
+        stored = [r.file for r in spark.read.parquet(os.path.join(table, commit.name)).collect()]
+        assert len(set(stored)) == len(stored)
+    start_revised_lines(read_line_stream(spark, source, recursive=True), table, ckpt).awaitTermination()
+    assert ChangeTable(spark, table).commits() == commits
+    ChangeTable(spark, table).compact(latest_counts)
     rows = revised_file_shares(spark, table).collect()
     assert len(rows) == 52
     assert {(r.file, r.letter): (r.n, r.total, r.pct) for r in rows if r.n} == {("f", "b"): (2, 3, 2 / 3 * 100), ("f", "z"): (1, 3, 1 / 3 * 100)}
@@ -182,3 +189,16 @@ def test_line_stream_may_start_on_an_empty_folder(spark, workdir):
     os.makedirs(folder)
     stream = read_line_stream(spark, folder, schema=LINES_SCHEMA)
     assert stream.isStreaming and stream.columns == ["file", "offset", "text"]
+
+
+def test_revised_lines_of_a_new_checkpoint_count_from_nothing_and_go_on_after_compaction(spark, workdir):
+    source, table = os.path.join(workdir, "in"), os.path.join(workdir, "table")
+    schema = "file string, line_no long, version long, text string"
+    spark.createDataFrame(EDITS, schema).write.parquet(os.path.join(source, "0"))
+    for ckpt in ("a", "b"):
+        start_revised_lines(read_line_stream(spark, source, recursive=True), table, os.path.join(workdir, ckpt)).awaitTermination()
+    ChangeTable(spark, table).compact(latest_counts, last_writer=True)
+    spark.createDataFrame([("f", 1, 9, "xx"), ("f", 100, 0, "b"), ("h", 1, 0, "b")], schema).write.parquet(os.path.join(source, "1"))
+    start_revised_lines(read_line_stream(spark, source, recursive=True), table, os.path.join(workdir, "b")).awaitTermination()
+    rows = revised_file_shares(spark, table).collect()
+    assert {(r.file, r.letter): (r.n, r.total) for r in rows if r.n} == {("f", "b"): (2, 5), ("f", "x"): (2, 5), ("f", "z"): (1, 5), ("h", "b"): (1, 1)}
