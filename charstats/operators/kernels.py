@@ -31,6 +31,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _VALUE = "_value"
 _SLICE = 4 << 20
 _ALPHABET = [chr(c) for c in range(ord("a"), ord("z") + 1)]
+#: The letter's place in the alphabet for each byte; 26 for all others.
+_LETTER_CODES = np.array([_ALPHABET.index(chr(b).lower()) if b < 128 and chr(b).isalpha() else 26 for b in range(256)])
 #: Characters beyond ASCII whose lower-case form has an ASCII letter: Kelvin sign, capital I with dot.
 _UNICODE_LETTERS = {"k": "\u212a".encode(), "i": "\u0130".encode()}
 
@@ -84,6 +86,33 @@ def _letter_counts(data: np.ndarray, ends: np.ndarray, groups: np.ndarray, n_gro
     return letters
 
 
+def _pair_counts(data: np.ndarray, ends: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
+    """Counts of two letters that follow each other in a row; the last byte of a slice is paired with the next slice's first."""
+    size = len(_ALPHABET)
+    counts = np.zeros(n_groups * size**2, np.int64)
+    for start, part, owners in _slices(data, ends, groups):
+        codes = _LETTER_CODES[data[start : start + len(part) + 1]]
+        first, second = codes[:-1], codes[1:]
+        joined = (first < size) & (second < size)
+        last = ends[np.searchsorted(ends, start, "right") : np.searchsorted(ends, start + len(joined), "right")] - 1 - start
+        joined[last] = False
+        counts += np.bincount((owners[: len(joined)] * size**2 + first * size + second)[joined], minlength=len(counts))
+    return counts.reshape(n_groups, size**2)
+
+
+def _wide_characters(data: np.ndarray, ends: np.ndarray, groups: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Groups, code points and counts of the characters beyond ASCII, a few MB of text at a time."""
+    for start, part, owners in _slices(data, ends, groups):
+        at = np.flatnonzero(part >= 0xC0)
+        lead = part[at].astype(np.int64)
+        codes = lead & np.where(lead < 0xE0, 0x1F, np.where(lead < 0xF0, 0x0F, 0x07))
+        for i, smallest in enumerate((0xC0, 0xE0, 0xF0), 1):
+            follows = lead >= smallest
+            codes[follows] = codes[follows] << 6 | data[start + at[follows] + i] & 0x3F
+        found, n = np.unique(owners[at] << 21 | codes, return_counts=True)
+        yield found >> 21, found & 0x1FFFFF, n
+
+
 def _count_batches(
     batches: Iterator[pa.RecordBatch], by: list[str], count: Callable, labels: pa.Array, names: list[str], keep_groups: bool
 ) -> Iterator[pa.RecordBatch]:
@@ -148,3 +177,31 @@ def letter_vector(col: Column | str) -> Column:
 def arrow_letter_counts(df: DataFrame, col: Column | str, by: Sequence[str] = (), fold: str = "ascii", keep_groups: bool = False) -> DataFrame:
     """``(by..., letter, n)``: the added-up counts of :func:`partial_letter_counts`."""
     return partial_letter_counts(df, col, by, fold, keep_groups).groupBy(*by, "letter").agg(F.sum("n").alias("n"))
+
+
+def letter_pair_counts(df: DataFrame, col: Column | str, by: Sequence[str] = ()) -> DataFrame:
+    """``(by..., pair, n)``: how often each two letters A-Z stand next to each other in a value, case ignored.
+
+    Any other character between two letters separates them, and so does the end
+    of the value. Pairs overlap: 'aaa' holds 'aa' twice.
+    """
+    pairs = pa.array([a + b for a in _ALPHABET for b in _ALPHABET])
+    partial = _partial_counts(df, col, by, _pair_counts, pairs, T.StructField("pair", T.StringType()))
+    return partial.groupBy(*by, "pair").agg(F.sum("n").alias("n"))
+
+
+def wide_character_counts(df: DataFrame, col: Column | str, by: Sequence[str] = ()) -> DataFrame:
+    """``(by..., code, n)``: how often each code point above U+007F occurs in a text column; nothing is normalised."""
+    by = list(by)
+    narrowed = df.select(*by, as_column(col).alias(_VALUE))
+    schema = T.StructType([*(narrowed.schema[b] for b in by), T.StructField("code", T.LongType()), T.StructField("n", T.LongType())])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                groups, rows = _groups_of(batch, by)
+                for owner, code, n in _wide_characters(*_bytes_of(batch[_VALUE]), groups):
+                    keys = [batch[name].take(pa.array(rows[owner])) for name in by]
+                    yield pa.record_batch([*keys, pa.array(code), pa.array(n)], names=schema.names)
+
+    return narrowed.mapInArrow(count, schema).groupBy(*by, "code").agg(F.sum("n").alias("n"))

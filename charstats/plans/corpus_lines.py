@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from charstats.functions.text import month_start_utc
 from charstats.operators import chars as char_ops
 from charstats.operators import counts as count_ops
 from charstats.operators import histograms as hist_ops
-from charstats.operators.deviation import mix_deviation
+from charstats.operators.deviation import mix_change, mix_deviation
 from charstats.operators.frequency import frequency_map, letter_frequency, with_percent, with_total
+from charstats.operators.kernels import letter_pair_counts, wide_character_counts
 from charstats.operators.partials import shard_partials
 from charstats.operators.saved_counts import TOTAL_KEY, parse_count_lines
 from charstats.plans import jobs
@@ -70,6 +72,30 @@ def file_letter_mix_deviation(spark: SparkSession, tables_dir: str) -> DataFrame
     return mix_deviation(lines_table(spark, tables_dir), "text", "file")
 
 
+def line_version_month_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each growing file's letter mix of a month is from its mix of the month before."""
+    lines = read_table(spark, table_path(tables_dir, LINE_VERSIONS), ["file", "written", "text"])
+    return mix_change(lines.select("file", month_start_utc("written").alias("month"), "text"), "text", "file", "month")
+
+
+def letter_pair_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and share of each pair of neighbouring letters in the corpus lines."""
+    return with_percent(with_total(letter_pair_counts(lines_table(spark, tables_dir, ["text"]), "text")))
+
+
+def characters_beyond_ascii(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every character that letter counting leaves out, by count, and the number of files that hold it.
+
+    There are at most 1.1 million different characters, so ranking them takes
+    one small task, whatever the size of the corpus.
+    """
+    by_file = wide_character_counts(lines_table(spark, tables_dir), "text", by=["file"])
+    counts = by_file.groupBy("code").agg(F.sum("n").alias("n"), F.count("*").alias("files"))
+    # The byte-order mark in front is dropped in decoding, so that one in the text is not.
+    character = F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex("code"), 8, "0"))), "UTF-32").alias("character")
+    return counts.select(character, F.col("code").cast("int").alias("code"), "n", "files", F.rank().over(Window.orderBy(F.desc("n"))).alias("rank"))
+
+
 def letter_shares_unicode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Letter shares with full Unicode lower-casing before the a-z filter."""
     return letter_frequency(lines_table(spark, tables_dir, ["text"]), "text", fold="unicode")
