@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from charstats.llm.shared_files import open_file, whole_file
+from charstats.llm.shared_files import make_folder, open_file, whole_file
 from charstats.llm.stored import stored
 
 #: The fields of a record's header line, by version of the file.
@@ -236,4 +236,24 @@ def convert_arc(spark: SparkSession, source: str, target: str, order: Column | N
                 batch = next(batches, None)
         yield pa.record_batch([pa.array([name]), pa.array([n])], names=["file", "n_records"])
 
+    make_folder(target)
     return stored(rows.mapInArrow(write, "file string, n_records long"), "converted")
+
+
+def read_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every captured response below ``folder`` by size and digest of its payload, revisits too.
+
+    ``(record_id, warc_type, url, http_head, payload_bytes, payload_digest, revisited)``.
+    The digest is the SHA-256 in lower-case hex. ``revisited`` is NULL for a
+    response and otherwise the record that holds the payload, with its
+    ``record_id``, ``url``, ``http_head`` and ``payload_bytes``.
+    """
+    digest = F.when(F.col("warc_type") == "revisit", F.substring("payload_digest", len("sha256:") + 1, 64)).otherwise(F.sha2("payload", 256))
+    size = F.length("payload").cast("long").alias("payload_bytes")
+    records = read_warc(spark, folder).select("record_id", "warc_type", "url", "http_head", "refers_to", size, digest.alias("payload_digest"))
+    records = stored(records, "captures")
+    whole = records.where("warc_type != 'revisit'").select(
+        F.col("record_id").alias("refers_to"), F.struct("record_id", "url", "http_head", "payload_bytes").alias("revisited")
+    )
+    joined = records.join(whole, "refers_to", "left").drop("refers_to")
+    return joined.withColumn("payload_bytes", F.coalesce("revisited.payload_bytes", "payload_bytes"))

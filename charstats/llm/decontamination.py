@@ -1,8 +1,8 @@
 """Finding benchmark items inside training documents.
 
-A window as long as an item is laid over a document wherever the two share a
-word shingle: no window without one could be similar. Windows and items get
-SimHash fingerprints, which are compared through an index of their bit blocks
+A window as long as an item is laid over a document wherever enough of its word
+shingles are those of items: no other window could be similar. Windows and items
+get SimHash fingerprints, which are compared through an index of their bit blocks
 that misses no pair within the radius; the shingles of the pairs found are then
 compared exactly.
 """
@@ -68,6 +68,21 @@ def _index(items: DataFrame, radius: int) -> DataFrame:
     return entries.select("item_id", "item_print", F.col("block.slot").alias("slot"), F.explode(values).alias("bits"))
 
 
+def _window_starts(similarity: float) -> Column:
+    """Where to lay windows of ``n_grams`` shingles, given the places ``hits`` of shingles that items of this length have.
+
+    A similar window has at least ``similarity`` times as many shingles of its
+    item. The most similar one begins with such a shingle: without it, it could
+    begin later and lose nothing.
+    """
+    least = F.greatest(F.ceil(F.col("n_grams") * F.lit(similarity) - F.lit(1e-9)), F.lit(1)).cast("int")
+
+    def enough(at: Column, i: Column) -> Column:
+        return F.coalesce(F.get("hits", i + least - 1) < at + F.col("n_grams"), F.lit(False))
+
+    return F.filter("hits", enough)
+
+
 def leaked_items(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -88,16 +103,18 @@ def leaked_items(
     """
     items = benchmark.select(F.col(item_id).alias("item_id"), word_grams(item_text, shingle).alias("item_grams")).where("item_grams is not null")
     items = stored(items.withColumn("item_print", fingerprint("item_grams")), "items")
-    places = items.select(F.size("item_grams").alias("n_grams"), F.posexplode("item_grams").alias("item_at", "gram")).distinct()
+    places = items.select(F.size("item_grams").alias("n_grams"), F.explode("item_grams").alias("gram")).distinct()
     if places.count() <= BROADCAST_SHINGLES:
         places = F.broadcast(places)
 
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     grams = texts.select("doc_id", F.posexplode(word_grams("text", shingle)).alias("at", "gram"))
-    laid = grams.join(places, "gram").select("doc_id", F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("first_word"), "n_grams").distinct()
-
-    by_doc = laid.groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "n_grams")).alias("windows"))
-    found = texts.join(by_doc.withColumnRenamed("doc_id", "hit"), F.col("doc_id").eqNullSafe(F.col("hit")))
+    hits = grams.join(places, "gram").groupBy("doc_id", "n_grams").agg(F.sort_array(F.collect_set("at")).alias("hits"))
+    starts = hits.select("doc_id", "n_grams", F.explode(_window_starts(similarity)).alias("first_word"))
+    by_doc = starts.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "n_grams")).alias("windows"))
+    # Once stored, its size is known, and texts need no shuffle to find their windows if it is small.
+    by_doc = stored(by_doc, "window-places").withColumnRenamed("doc_id", "hit")
+    found = texts.join(by_doc, F.col("doc_id").eqNullSafe(F.col("hit")))
     windows = found.select("doc_id", word_grams("text", shingle).alias("grams"), "windows").select("doc_id", "grams", F.explode("windows").alias("w"))
     windows = windows.select("doc_id", "w.first_word", F.slice("grams", F.col("w.first_word") + 1, F.col("w.n_grams")).alias("grams")).where("size(grams) > 0")
     windows = stored(windows.withColumn("print", fingerprint("grams")), "windows")

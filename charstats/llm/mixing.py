@@ -61,18 +61,24 @@ def leaf_budgets(
     budget_share: float = 1.0,
     max_epochs: int = 1,
 ) -> DataFrame:
-    """``(levels..., tokens, budget)`` of the leaves ``(levels..., tokens)`` that get a budget."""
+    """``(levels..., tokens, budget)`` of the leaves ``(levels..., tokens)`` that get a budget.
+
+    The budget is a share of all tokens. Leaves with a weight of 0 on any level
+    get none of it, and are no room for it either.
+    """
     budgets = None
+    leaves = leaves.withColumn("_all", F.sum("tokens").over(Window.partitionBy()))
+    for level in levels:
+        leaves = leaves.where(_weight(level, weights.get(level)) > 0)
     for depth, level in enumerate(levels):
         parent = list(levels[:depth])
-        nodes = leaves.groupBy(*parent, level).agg(F.sum("tokens").alias("tokens")).withColumn("capacity", F.col("tokens") * F.lit(max_epochs))
+        nodes = leaves.groupBy(*parent, level).agg(F.sum("tokens").alias("tokens"), F.max("_all").alias("_all")).withColumn("capacity", F.col("tokens") * F.lit(max_epochs))
         if budgets is None:
-            total = F.sum("tokens").over(Window.partitionBy())
-            nodes = nodes.withColumn("budget", F.floor(total * F.lit(budget_share)).cast("long"))
+            nodes = nodes.withColumn("budget", F.floor(F.col("_all") * F.lit(budget_share)).cast("long"))
         else:
             nodes = nodes.join(budgets, parent)
         budgets = share_budget(nodes, parent, level, _weight(level, weights.get(level)))
-    return leaves.join(budgets, list(levels))
+    return leaves.drop("_all").join(budgets, list(levels))
 
 
 def mix(

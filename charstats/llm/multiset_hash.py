@@ -1,11 +1,13 @@
 """Document fingerprints that add up: a homomorphic hash of a text's paragraphs.
 
 Every paragraph hashes to a wide vector, and a document's fingerprint is the
-sum of its paragraphs' vectors modulo 2^16. The order of paragraphs does not
+sum of its paragraphs' vectors modulo 2^64. The order of paragraphs does not
 matter, and a paragraph is inserted or deleted by adding or subtracting its
-vector, without reading the rest. The entries of a vector are random signs times
-the paragraph's weight, so the squared length of a difference estimates how much
-text two documents do not share.
+vector, without reading the rest. The first entries are random numbers of full
+width, so that different texts have different sums, however often a paragraph
+repeats. The others are random signs times the paragraph's weight, so the squared
+length of a difference estimates how much text two documents do not share; they
+stay far below 2^64.
 """
 
 from __future__ import annotations
@@ -20,8 +22,11 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
-WIDTH = 256
-LANE = np.dtype("<i2")
+#: Entries that tell texts apart, and entries that show how much two have in common.
+EXACT = 4
+SIGNS = 256
+WIDTH = EXACT + SIGNS
+LANE = np.dtype("<i8")
 _SLICE = 4096
 #: A paragraph ends at a line break; long ones are cut after each sentence.
 _PARAGRAPH = re.compile(r"[^\n.!?]*(?:[.!?]+|\n|$)\s*")
@@ -71,15 +76,17 @@ def fingerprint(text: str | None) -> np.ndarray:
     White space at either end of a paragraph does not count.
     """
     parts = [p for p in map(str.strip, _units(text or "")) if p]
-    total = np.zeros(WIDTH, np.int64)
+    total = np.zeros(WIDTH, LANE)
     for i in range(0, len(parts), _SLICE):
         piece = parts[i : i + _SLICE]
-        hashes = b"".join([blake2b(p.encode("utf-8", "replace"), digest_size=WIDTH // 8).digest() for p in piece])
-        ones = np.unpackbits(np.frombuffer(hashes, np.uint8).reshape(-1, WIDTH // 8), axis=1)
+        digests = b"".join([blake2b(p.encode("utf-8", "replace"), digest_size=64).digest() for p in piece])
+        hashes = np.frombuffer(digests, np.uint8).reshape(-1, 64)
+        total[:EXACT] += np.ascontiguousarray(hashes[:, 32:]).view(LANE).sum(axis=0)
+        ones = np.unpackbits(hashes[:, :32], axis=1)
         # The root of the length as weight makes squared lengths add up to text lengths.
         weights = np.array([math.isqrt(len(p)) for p in piece], np.float64)
-        total += (2 * (weights @ ones) - weights.sum()).astype(np.int64)
-    return total.astype(LANE)
+        total[EXACT:] += (2 * (weights @ ones) - weights.sum()).astype(np.int64)
+    return total
 
 
 def combined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -97,13 +104,12 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
     Equal fingerprints have likeness 1, those of blank texts too.
     """
-    apart = ((a - b).astype(np.float64) ** 2).sum(axis=-1)
-    whole = (a.astype(np.float64) ** 2).sum(axis=-1) + (b.astype(np.float64) ** 2).sum(axis=-1)
-    return np.where(apart == 0, 1.0, np.clip(1 - apart / np.maximum(whole, 1), 0, 1))
+    apart, own, other = ((x[..., EXACT:].astype(np.float64) ** 2).sum(axis=-1) for x in (a - b, a, b))
+    return np.where((a == b).all(axis=-1), 1.0, np.clip(1 - apart / np.maximum(own + other, 1), 0, 1))
 
 
 def fingerprint_column(col: Column | str) -> Column:
-    """The fingerprint of a text column, as ``2 * WIDTH`` bytes."""
+    """The fingerprint of a text column, as ``8 * WIDTH`` bytes."""
 
     @arrow_udf("binary")
     def fingerprints(texts: pa.Array) -> pa.Array:

@@ -70,9 +70,13 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What is left of every document once strings of 400 bytes that occur elsewhere too are removed."""
+    """What is left of every document once strings of 400 bytes that occur elsewhere too are removed.
+
+    In ``text``, what a cut leaves of a character shows as U+FFFD; the hash is
+    that of the exact bytes.
+    """
     rows = repeats.without_repeats(_table(spark, tables_dir, DOCUMENTS), threshold=400)
-    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def documents_in_training_order(spark: SparkSession, tables_dir: str) -> DataFrame:

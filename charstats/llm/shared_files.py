@@ -31,6 +31,12 @@ def whole_file(uri: str) -> Iterator[NativeFile]:
     store.move(unfinished, path)
 
 
+def make_folder(uri: str) -> None:
+    """Make sure that the folder is there, also if no file will be written to it."""
+    store, path = _located(uri)
+    store.create_dir(path, recursive=True)
+
+
 def open_file(uri: str) -> NativeFile:
     """The file at ``uri``, open for reading from any position."""
     store, path = _located(uri)

@@ -49,3 +49,21 @@ def test_finds_what_all_windows_find(spark):
     assert kept.columns == df.columns
     assert {k.doc_id for k in kept.collect()} == {d[0] for d in docs} - {d for d, _ in expected}
     assert leaked_items(df.limit(0), bench).count() == 0 and without_leaks(df, bench.limit(0)).count() == len(docs)
+
+
+def test_finds_items_whose_parts_are_in_another_order(spark):
+    """Made-up items with their halves swapped or their sentences shuffled."""
+    r = random.Random(11)
+    items, docs = [], []
+    for i in range(12):
+        words = [f"w{r.randrange(500)}" for _ in range(r.choice([60, 100, 200]))]
+        items.append((i, " ".join(words)))
+        size = r.choice([len(words) // 2, len(words) // 3, 20])
+        parts = [words[at : at + size] for at in range(0, len(words), size)]
+        r.shuffle(parts)
+        docs.append((i, " ".join(["before"] * r.randrange(40) + sum(parts, []) + ["after"] * r.randrange(40))))
+    # A very long document with an item near its end, and one that repeats an item's shingle many times.
+    docs += [(50, "and so on " * 60_000 + items[0][1] + " the end"), (51, " ".join(items[1][1].split()[:5] * 3000))]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = {(m.doc_id, m.item_id) for m in leaked_items(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()}
+    assert found == plain_matches(docs[:12], items) | {(50, 0)} and len(found) > 6

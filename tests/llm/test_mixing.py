@@ -39,6 +39,19 @@ def test_shortages_go_to_siblings_first(spark):
         assert all(abs(got[k] - expected[k]) <= 3 for k in leaves), (got, expected)
 
 
+def test_no_budget_is_lost_to_branches_of_weight_0(spark):
+    leaves = {("a", "x"): 500, ("a", "y"): 5, ("b", "x"): 400, ("b", "y"): 100}
+    df = spark.createDataFrame([(*k, v) for k, v in leaves.items()], "top string, low string, tokens long")
+    got = {(r.top, r.low): r.budget for r in leaf_budgets(df, ["top", "low"], {"low": {"x": 0.0, "y": 1.0}}, 0.09, 4).collect()}
+    # The budget of 90 tokens: ("a", "y") has room for 20, and what it leaves over goes to its aunt's branch.
+    assert got == {("a", "y"): 20, ("b", "y"): 70}
+    wanted = {k: v for k, v in leaves.items() if k[1] == "y"}
+    for share in (0.02, 0.2, 0.4, 1.0):
+        got = {(r.top, r.low): r.budget for r in leaf_budgets(df, ["top", "low"], {"low": {"x": 0.0, "y": 1.0}}, share, 4).collect()}
+        expected = plain_budgets(wanted, lambda n: 1.0, int(share * sum(leaves.values())), 4)
+        assert all(abs(got[k] - expected[k]) <= 2 for k in wanted), (got, expected)
+
+
 def words(n):
     return " ".join(["w"] * n)
 
