@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from charstats.llm.stored import stored
+from charstats.llm.stored import stored, working_tables
 
 _SLICE = 1 << 19
 _PLACE_BITS = np.uint64(20)
@@ -223,7 +223,8 @@ def without_repeats(docs: DataFrame, threshold: int = 400, doc_id: str = "doc_id
     is an empty one.
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
-    strings = repeated_strings(texts, threshold)
+    with working_tables(docs.sparkSession):
+        strings = stored(repeated_strings(texts, threshold), "repeated-strings", outlives=True)
     spans = strings.groupBy(F.col("doc_id").alias("owner"), F.col("text_hash").alias("owner_hash")).agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     joined = texts.join(spans, (F.col("text_hash") == F.col("owner_hash")) & F.col("doc_id").eqNullSafe(F.col("owner")), "left")
     schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary"

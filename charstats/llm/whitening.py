@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from charstats.llm.stored import stored
+from charstats.llm.stored import stored, working_tables
 from charstats.llm.vectors import matrix
 
 _SLICE = 4096
@@ -103,7 +103,11 @@ def fit_whitening(vectors: DataFrame, x: str = "x") -> Whitening:
     count, and a shorter vector is 0 in the entries it lacks. The driver receives
     one number for each pair of dimensions.
     """
-    different = stored(vectors.select(F.col(x).alias("x")).where("x is not null").distinct(), "different-vectors")
+    with working_tables(vectors.sparkSession):
+        return _fitted(stored(vectors.select(F.col(x).alias("x")).where("x is not null").distinct(), "different-vectors"))
+
+
+def _fitted(different: DataFrame) -> Whitening:
     n, width = different.agg(F.count("*"), F.coalesce(F.max(F.size("x")), F.lit(0))).first()
     if not n or not width:
         return Whitening(n, [0] * width, np.zeros((width, width)), np.zeros(0), np.zeros((0, width)))
