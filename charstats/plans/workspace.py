@@ -45,6 +45,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/charstats/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_made(spark: SparkSession, paths: list[str]) -> None:
+    """Remove working folders that the caller got from :func:`scratch_path` and wrote itself in this run."""
+    for path in paths:
+        hpath, fs = _fs(spark, path)
+        fs.delete(hpath, True)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from charstats.llm import decontamination, language, simhash, training_order
 from charstats.llm.queries import BENCHMARK, document_mix, is_held_out
-from charstats.llm.stored import stored
+from charstats.llm.stored import stored, working_tables
 from charstats.plans.tables import DOCUMENTS, table_path
 from charstats.plans.workspace import scratch_path
 
@@ -58,8 +58,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``tables_dir``."""
+    """Apply all stages to the documents in ``tables_dir``; only what each stage returns is kept, not its working tables."""
     docs = spark.read.parquet(table_path(tables_dir, DOCUMENTS))
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        with working_tables(spark):
+            docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"), outlives=True)
     return docs
