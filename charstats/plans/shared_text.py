@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from charstats.operators.frequency import letter_frequency
+from charstats.operators.groups import letter_mix_groups
 from charstats.plans.tables import CONVERSATIONS, DOCUMENTS, PAGES, table_path
 from charstats.sources.tables import read_table
 
@@ -41,3 +42,9 @@ def page_html_letter_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Letter shares over raw page HTML, markup and entity names included."""
     pages = read_table(spark, table_path(tables_dir, PAGES), ["html"])
     return letter_frequency(pages, "html")
+
+
+def document_letter_mix_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents sorted into four groups of similar letter mix, which tends to show their language."""
+    docs = read_table(spark, table_path(tables_dir, DOCUMENTS), ["doc_id", "text"])
+    return letter_mix_groups(docs, "doc_id", groups=4)
