@@ -21,7 +21,7 @@ from charstats.operators import (
     with_total,
 )
 from charstats.sinks import format_report, show_report, write_counts, write_report
-from charstats.sources import read_bytes, read_counts, read_files, read_lines, read_table
+from charstats.sources import read_bytes, read_counts, read_files, read_lines, read_ranges, read_table
 
 __all__ = [
     "ALPHABET",
@@ -45,6 +45,7 @@ __all__ = [
     "read_counts",
     "read_files",
     "read_lines",
+    "read_ranges",
     "read_table",
     "shard_partials",
     "show_report",
