@@ -55,3 +55,21 @@ def test_copies_of_a_text_count_once(spark):
     found = learn_profiles(copied, sample=9)
     assert found.languages == expected.languages == ["de", "en"]
     assert (found.grams == expected.grams).all() and (found.places == expected.places).all()
+
+
+def test_distance_is_that_of_the_ranked_lists(spark):
+    """Both lists ranked and compared n-gram by n-gram."""
+    size = 20
+    known = {"en": "the cat and the dog and the other cat", "fr": "le chat et le chien et les autres", "de": "der hund und die katze und der andere"}
+
+    def ranked(text):
+        number = lambda gram: sum((1 if c == " " else ord(c)) << 21 * i for i, c in enumerate(gram))
+        return [gram for gram, _ in sorted(plain_grams(text).items(), key=lambda g: (-g[1], number(g[0])))][:size]
+
+    profiles = learn_profiles(spark.createDataFrame([(t, lang) for lang, t in known.items()], "text string, lang string"), size=size)
+    lists = {lang: ranked(text) for lang, text in known.items()}
+    for text in ("the dog", "la katze et le dog", "un chat noir et un chien", "andere hunde", "zzz", "a cat, le chat, die katze"):
+        own = ranked(text)
+        apart = {lang: sum(abs(i - places.index(g)) if g in places else size for i, g in enumerate(own)) for lang, places in lists.items()}
+        best = min(sorted(apart), key=apart.get)
+        assert nearest_language(text, profiles) == (best, pytest.approx(1 - apart[best] / (size * len(own))))

@@ -76,3 +76,22 @@ def test_mix_reads_whole_epochs_and_a_prefix(spark):
     again = Counter((r.source, r.doc_id) for r in mix(docs.repartition(5), {"source": F.col("source")}, {}, max_epochs=2).collect())
     assert again == taken
     assert mix(docs, {"source": F.col("source")}, {}, seed=1, max_epochs=2).count() and mix(docs.limit(0), {"source": F.col("source")}, {}).count() == 0
+
+
+def test_the_last_epoch_takes_the_documents_that_come_first(spark):
+    """Documents walked one by one in the order of their hash."""
+    rows = [(i, words(1 + i * 7 % 23), "abc"[i % 3]) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    size = {i: len(text.split()) for i, text, _ in rows}
+    weights = {"a": 5.0, "b": 1.0, "c": 2.0}
+    taken = Counter(r.doc_id for r in mix(docs, {"source": F.col("source")}, {"source": weights}, budget_share=0.9, max_epochs=3, seed=4).collect())
+    tokens = {s: sum(size[i] for i, _, source in rows if source == s) for s in "abc"}
+    budgets = {r.top: r.budget for r in leaf_budgets(spark.createDataFrame(list(tokens.items()), "top string, tokens long"), ["top"], {"top": weights}, 0.9, 3).collect()}
+    for source in "abc":
+        epochs, rest = divmod(budgets[source], tokens[source])
+        placed = docs.where(F.col("source") == source).select("doc_id", F.xxhash64(F.lit(4), F.lit(epochs).cast("long"), "doc_id").alias("place"))
+        expected = Counter()
+        for doc in sorted(placed.collect(), key=lambda d: d.place):
+            rest -= size[doc.doc_id]
+            expected[doc.doc_id] = epochs + (rest >= 0)
+        assert {i: n for i, n in expected.items() if n} == {i: n for i, n in taken.items() if i % 3 == "abc".index(source)}

@@ -1,3 +1,7 @@
+import random
+from collections import Counter
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,3 +45,26 @@ def test_support_and_confidence_are_exact(spark):
     rules = {(frozenset(r.parts), r.verdict): r.confidence for r in mined_rules(labelled, support=0.1, confidence=0.9).collect()}
     assert rules[frozenset(["word:a", "folder:x"]), "block"] == 0.9 and rules[frozenset(["word:b"]), "block"] == 1.0
     assert all("word:c" not in parts for parts, _ in rules)
+
+
+def test_mined_verdicts_match_every_combination_of_parts(spark):
+    """All combinations of parts counted one by one, on made-up addresses."""
+    r = random.Random(7)
+    hosts, folders = ["a-b", "b-c", "c", "a-d"], ["x", "y", "z"]
+    urls = [f"http://{r.choice(hosts)}.{r.choice(['com', 'org', 'net'])}/{r.choice(['de', 'es', 'en'])}/{r.choice(folders)}/{i}" for i in range(300)]
+    rows = [(r["url"], r["rule"], r["verdict"], frozenset(r["parts"])) for r in judged(spark.createDataFrame([(u,) for u in urls], "url string"), RULES, support=0.05, confidence=0.8).withColumn("parts", address_parts("host", "path")).collect()]
+    known = [(parts, verdict) for _, rule, verdict, parts in rows if rule]
+    together, alone = Counter(), Counter()
+    for parts, verdict in known:
+        for size in range(1, len(parts) + 1):
+            for some in map(frozenset, combinations(sorted(parts), size)):
+                together[some, verdict] += 1
+                alone[some] += 1
+    mined = [(n / alone[some], len(some), verdict, some) for (some, verdict), n in together.items() if n >= 0.05 * len(known) and n >= 0.8 * alone[some]]
+    decided = 0
+    for _, rule, verdict, parts in rows:
+        if not rule:
+            fitting = [rule[:3] for rule in mined if rule[3] <= parts]
+            assert verdict == (max(fitting)[2] if fitting else "allow")
+            decided += bool(fitting)
+    assert decided > 20
