@@ -1,8 +1,8 @@
 """Files of any size as pieces, read by many tasks at once.
 
-A Spark data source cuts every file into ranges, the way the C library's memory
-map would be divided among threads, and packs small files together. A task reads
-its ranges a few MB at a time, so neither a file nor a range is ever held whole.
+A Spark data source cuts every file into ranges and packs small files together.
+A task reads its ranges a few MB at a time, so neither a file nor a range is ever
+held whole.
 """
 
 from __future__ import annotations
