@@ -7,13 +7,13 @@ at least ``blocks - radius`` of ``blocks`` equal slices of the bits; every
 choice of that many slices sends each fingerprint to the shard of those that
 share them. Each shard grows a BK-tree, whose children are keyed by their
 distance to the parent, and a search follows only the edges that the radius
-allows. A shard reports the groups it finds as links to one member, never as
-all pairs.
+allows; crowded shards are split by further bits first. A shard reports the
+groups it finds as links to one member, never as all pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -136,12 +136,12 @@ def _shard_links(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.
         return pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], schema=schema)
 
     for rows in batches:
-        slots, keys = rows["slot"].to_numpy(), rows["key"].to_numpy()
+        masks, keys = rows["mask"].to_numpy(), rows["key"].to_numpy()
         values = rows["value"].to_numpy().view(np.uint64)
         # Most shards hold a single fingerprint and need no tree.
-        starts = np.flatnonzero(np.r_[True, (slots[1:] != slots[:-1]) | (keys[1:] != keys[:-1])]) if len(keys) else []
+        starts = np.flatnonzero(np.r_[True, (masks[1:] != masks[:-1]) | (keys[1:] != keys[:-1])]) if len(keys) else []
         for start, end in zip(starts, np.r_[starts[1:], len(keys)].astype(int)):
-            name = (slots[start], keys[start])
+            name = (masks[start], keys[start])
             if name != shard:
                 found.extend(tree.links())
                 shard, tree = name, BKTree()
@@ -155,21 +155,41 @@ def _shard_links(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.
     yield batch()
 
 
-def linked_fingerprints(fingerprints: DataFrame, value: str = "fingerprint", radius: int = 2, blocks: int = 4) -> DataFrame:
+def _slice_masks(bits: Sequence[int], radius: int, blocks: int) -> list[int]:
+    """Signed masks of every ``blocks - radius`` out of ``blocks`` slices of ``bits``."""
+    edges = [len(bits) * i // blocks for i in range(blocks + 1)]
+    slices = [sum(1 << bit for bit in bits[a:b]) for a, b in zip(edges, edges[1:])]
+    return [_signed(sum(chosen)) for chosen in combinations(slices, blocks - radius)]
+
+
+def _signed(mask: int) -> int:
+    return mask - (1 << BITS) if mask >> (BITS - 1) else mask
+
+
+def linked_fingerprints(fingerprints: DataFrame, value: str = "fingerprint", radius: int = 2, blocks: int = 4, crowded: int = 10_000) -> DataFrame:
     """``(a, b)``: links that join all fingerprints within ``radius`` bits of each other.
 
     ``fingerprints`` holds distinct non-null values. Following the links reaches
     exactly the fingerprints that following all pairs within the radius would.
+    A shard of more than ``crowded`` fingerprints is split by the same rule over
+    the bits in which they can still differ. By default these are 32 at first
+    and 16 after the split, so no task gets a tree of more than 65,536.
     """
     if not 0 <= radius < blocks:
         raise ValueError("radius must be at least 0 and less than blocks")
-    edges = [BITS * i // blocks for i in range(blocks + 1)]
-    slices = [((1 << b) - (1 << a)) for a, b in zip(edges, edges[1:])]
-    masks = [sum(chosen) for chosen in combinations(slices, blocks - radius)]
-    signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
-    shards = F.array(*[F.struct(F.lit(i).alias("slot"), F.col(value).bitwiseAND(F.lit(m)).alias("key")) for i, m in enumerate(signed)])
-    rows = fingerprints.select(F.col(value).alias("value"), F.explode(shards).alias("shard")).select("shard.*", "value")
-    sorted_rows = rows.repartition("slot", "key").sortWithinPartitions("slot", "key", "value")
+    masks = _slice_masks(range(BITS), radius, blocks)
+    finer = {m: [m | n for n in _slice_masks([b for b in range(BITS) if not m >> b & 1], radius, blocks)] for m in masks}
+
+    def sharded(rows: DataFrame, chosen: Column) -> DataFrame:
+        rows = rows.select("value", F.explode(chosen).alias("mask"))
+        return rows.select("mask", F.col("value").bitwiseAND(F.col("mask")).alias("key"), "value")
+
+    rows = sharded(fingerprints.select(F.col(value).alias("value")), F.array(*map(F.lit, masks)))
+    split = rows.groupBy("mask", "key").count().where(F.col("count") > crowded).select("mask", "key", F.lit(True).alias("split"))
+    parts = F.create_map(*[x for m, inner in finer.items() for x in (F.lit(m), F.array(*map(F.lit, inner)))])
+    rows = sharded(rows.join(split, ["mask", "key"], "left"), F.when(F.col("split"), parts[F.col("mask")]).otherwise(F.array("mask")))
+    # Split shards can send a fingerprint to the same part twice.
+    sorted_rows = rows.repartition("mask", "key").distinct().sortWithinPartitions("mask", "key", "value")
     return sorted_rows.mapInArrow(lambda batches: _shard_links(batches, radius), "a long, b long")
 
 

@@ -32,8 +32,9 @@ def groups_of(values, linked):
     return group
 
 
+@pytest.mark.parametrize("crowded", [2, 10_000])
 @pytest.mark.parametrize("radius", [0, 1, 2, 3])
-def test_links_reach_what_all_pairs_reach(spark, radius):
+def test_links_reach_what_all_pairs_reach(spark, radius, crowded):
     r = random.Random(radius)
     values = {0, 2**64 - 1, *(r.getrandbits(64) for _ in range(30))}
     for _ in range(300):
@@ -44,7 +45,7 @@ def test_links_reach_what_all_pairs_reach(spark, radius):
     values = sorted(values)
     signed = [v - 2**64 if v >> 63 else v for v in values]
     df = spark.createDataFrame([(v,) for v in signed], "fingerprint long").repartition(3)
-    found = {r.node: r.component for r in connected_components(linked_fingerprints(df, radius=radius)).collect()}
+    found = {r.node: r.component for r in connected_components(linked_fingerprints(df, radius=radius, crowded=crowded)).collect()}
     expected = groups_of(values, lambda a, b: (a ^ b).bit_count() <= radius)
     got = [found.get(v, v) for v in signed]
     assert [got.index(g) for g in got] == [expected.index(g) for g in expected]
